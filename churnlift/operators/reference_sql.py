@@ -124,3 +124,118 @@ ev AS (
 )
 SELECT * FROM ev
 WHERE event_time BETWEEN TIMESTAMP '2025-01-01 00:00:00' AND TIMESTAMP '2025-06-30 23:59:59'"""
+
+_PROFILED = {
+    "churn_labels": (("member_id", True), ("signup_date", False), ("churn", True), ("outreach", True)),
+    "member_split": (("member_id", True), ("split", False)),
+    "claims": (("member_id", True), ("icd_code", False), ("diagnosis_date", False)),
+    "web_visits": (("member_id", True), ("url", False), ("title", False), ("description", False),
+                   ("timestamp", False)),
+    "app_usage": (("member_id", True), ("event_type", False), ("timestamp", False)),
+}
+
+
+def _profile_sql() -> str:
+    parts = []
+    for table, cols in _PROFILED.items():
+        for c, _numeric in cols:
+            q = f'"{c}"'
+            parts.append(
+                f"SELECT '{table}' AS \"table\", '{c}' AS \"column\", count(*)::BIGINT AS \"rows\", "
+                f"count_if({q} IS NULL)::BIGINT AS nulls, count(DISTINCT {q})::BIGINT AS \"distinct\", "
+                f"min({q})::VARCHAR AS min_value, max({q})::VARCHAR AS max_value FROM {table}"
+            )
+    host = "CASE WHEN contains(url, '://') THEN regexp_extract(url, '://([^/]*)', 1) END"
+    parts.append(
+        "SELECT 'web_visits', 'url_host', count(*)::BIGINT, count_if(h IS NULL)::BIGINT, "
+        "count(DISTINCT h)::BIGINT, min(h), max(h) "
+        f"FROM (SELECT {host} AS h FROM web_visits)"
+    )
+    return "\nUNION ALL ".join(parts)
+
+
+SOURCE_PROFILE_SQL = _profile_sql()
+
+TITLE_PROFILE_SQL = f"""SELECT title, count(*)::BIGINT AS visits, count(DISTINCT member_id)::BIGINT AS members,
+  coalesce(title IN ({_TITLES}), false) AS kept
+FROM web_visits GROUP BY title"""
+
+DUPLICATE_MEMBER_AUDIT_SQL = """SELECT member_id, count(*)::BIGINT AS "rows",
+  count(DISTINCT (signup_date, churn, outreach))::BIGINT AS distinct_rows,
+  count(DISTINCT (signup_date, churn, outreach)) > 1 AS conflicting
+FROM churn_labels GROUP BY member_id HAVING count(*) >= 2"""
+
+ORPHAN_EVENT_AUDIT_SQL = f"""WITH {CLEAN_CTES},
+ev AS (
+  SELECT 'claims' AS t, member_id FROM clean_claims
+  UNION ALL SELECT 'web_visits', member_id FROM clean_web
+  UNION ALL SELECT 'app_usage', member_id FROM clean_app
+),
+tabs AS (SELECT * FROM (VALUES ('claims'), ('web_visits'), ('app_usage')) v(t))
+SELECT tabs.t AS "table", count(o.member_id)::BIGINT AS orphan_rows,
+  count(DISTINCT o.member_id)::BIGINT AS orphan_members
+FROM tabs LEFT JOIN (
+  SELECT * FROM ev WHERE member_id NOT IN (SELECT member_id FROM clean_labels)
+) o ON o.t = tabs.t
+GROUP BY tabs.t"""
+
+POST_CUTOFF_EVENTS_SQL = f"""WITH {CLEAN_CTES},
+ev AS (
+  SELECT 'claims' AS t, member_id, diagnosis_date AS ts FROM clean_claims
+  UNION ALL SELECT 'web_visits', member_id, ts FROM clean_web
+  UNION ALL SELECT 'app_usage', member_id, ts FROM clean_app
+),
+tabs AS (SELECT * FROM (VALUES ('claims'), ('web_visits'), ('app_usage')) v(t))
+SELECT tabs.t AS "table", count(e.member_id)::BIGINT AS "rows",
+  count(DISTINCT e.member_id)::BIGINT AS members, max(e.ts) AS last_time
+FROM tabs LEFT JOIN (SELECT * FROM ev WHERE ts >= TIMESTAMP '2025-07-16 00:00:00') e ON e.t = tabs.t
+GROUP BY tabs.t"""
+
+
+def _audit(table: str, null_cols: list[str], invalid: str, ts: str | None) -> str:
+    nulls = " OR ".join(f"{c} IS NULL" for c in null_cols)
+    window = ""
+    if ts is not None:
+        window = (
+            f"WHEN {ts} < TIMESTAMP '2025-01-01 00:00:00' THEN 'early' "
+            f"WHEN {ts} > TIMESTAMP '2025-06-30 23:59:59' THEN 'late' "
+        )
+    reason = f"CASE WHEN {nulls} THEN 'null' WHEN {invalid} THEN 'invalid' {window}END"
+    return (
+        f"SELECT '{table}' AS \"table\", count(*)::BIGINT AS rows_read, "
+        "count_if(r = 'null')::BIGINT AS dropped_null, count_if(r = 'invalid')::BIGINT AS dropped_invalid, "
+        "count_if(r = 'early')::BIGINT AS dropped_early, count_if(r = 'late')::BIGINT AS dropped_late, "
+        f"count_if(r IS NULL)::BIGINT AS rows_kept FROM (SELECT {reason} AS r FROM {table})"
+    )
+
+
+DROPPED_ROW_AUDIT_SQL = "\nUNION ALL ".join([
+    _audit("churn_labels", ["member_id", "signup_date", "churn", "outreach"],
+           f"{_date('signup_date')} IS NULL OR churn NOT IN (0, 1) OR outreach NOT IN (0, 1)", None),
+    _audit("claims", ["member_id", "icd_code", "diagnosis_date"], f"{_date('diagnosis_date')} IS NULL",
+           _date("diagnosis_date")),
+    _audit("web_visits", ["member_id", "title", '"timestamp"'],
+           f"title NOT IN ({_TITLES}) OR {_time('timestamp')} IS NULL", _time('"timestamp"')),
+    _audit("app_usage", ["member_id", '"timestamp"'], f"{_time('timestamp')} IS NULL", _time('"timestamp"')),
+])
+
+UNPARSEABLE_TIME_QUARANTINE_SQL = f"""
+SELECT 'churn_labels' AS source, member_id, signup_date AS raw_value FROM churn_labels
+  WHERE signup_date IS NOT NULL AND {_date('signup_date')} IS NULL
+UNION ALL SELECT 'claims', member_id, diagnosis_date FROM claims
+  WHERE diagnosis_date IS NOT NULL AND {_date('diagnosis_date')} IS NULL
+UNION ALL SELECT 'web_visits', member_id, "timestamp" FROM web_visits
+  WHERE "timestamp" IS NOT NULL AND {_time('"timestamp"')} IS NULL
+UNION ALL SELECT 'app_usage', member_id, "timestamp" FROM app_usage
+  WHERE "timestamp" IS NOT NULL AND {_time('"timestamp"')} IS NULL"""
+
+LABEL_DOMAIN_CHECK_SQL = """SELECT member_id, churn, outreach FROM churn_labels
+WHERE (churn IS NOT NULL AND churn NOT IN (0, 1)) OR (outreach IS NOT NULL AND outreach NOT IN (0, 1))"""
+
+FOLDER_LOAD_SQL = f"""WITH {CLEAN_CTES}
+SELECT 'churn_labels' AS "table", (SELECT count(*) FROM churn_labels)::BIGINT AS rows_read,
+  (SELECT count(*) FROM clean_labels)::BIGINT AS rows_kept
+UNION ALL SELECT 'member_split', (SELECT count(*) FROM member_split), (SELECT count(*) FROM member_split)
+UNION ALL SELECT 'claims', (SELECT count(*) FROM claims), (SELECT count(*) FROM clean_claims)
+UNION ALL SELECT 'web_visits', (SELECT count(*) FROM web_visits), (SELECT count(*) FROM clean_web)
+UNION ALL SELECT 'app_usage', (SELECT count(*) FROM app_usage), (SELECT count(*) FROM clean_app)"""
