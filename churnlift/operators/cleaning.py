@@ -97,10 +97,11 @@ def with_drop_reason(
     rules: TableRules,
     window: Window | None = None,
     titles: tuple[str, ...] = HEALTH_TITLES,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Project the columns the cleaner reads, parse the time column into
-    ``_parsed_time`` and add ``_drop_reason`` (null for kept rows)."""
-    df = raw.select(*rules.read_columns)
+    """Project the columns the cleaner reads (and ``carry``), parse the time
+    column into ``_parsed_time`` and add ``_drop_reason`` (null for kept rows)."""
+    df = raw.select(*rules.read_columns, *carry)
     parse = parse_date if rules.time_kind == "date" else parse_time
     df = df.withColumn(_PARSED, parse(rules.time_column))
     any_null = None

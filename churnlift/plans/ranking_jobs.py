@@ -18,7 +18,7 @@ from churnlift.constants import DEFAULT_CUTOFF, DEFAULT_TOP_N
 from churnlift.functions.scores import tenure_baseline_score
 from churnlift.functions.timeparse import ntz_seconds
 from churnlift.operators import cleaning, ordering, uplift_metrics
-from churnlift.session import default_buckets
+from churnlift.session import default_buckets, fresh_path
 from churnlift.sources.csv import read_csv_by_header, write_csv
 from churnlift.sources.tables import read_table
 
@@ -184,9 +184,11 @@ def split_names(split: DataFrame) -> list[str]:
     return sorted(r["split"] for r in split.select("split").distinct().limit(1000).collect())
 
 
-def ranked_csv_sink(spark: SparkSession, folder: str, out: str) -> DataFrame:
+def ranked_csv_sink(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write each split's ranked outreach list to ``<out>/<split>/top_n.csv``
-    and return what was written, read back."""
+    and return what was written, read back. Without ``out`` the lists go to a
+    new folder under the shared work folder."""
+    out = out or fresh_path(spark, "ranked_lists")
     scored = baseline_scored(spark, folder, with_split=True)
     ranked = ranked_list(scored, partition_cols=("split",), n_buckets=default_buckets(spark))
     splits = split_names(read_table(spark, folder, "member_split"))
@@ -207,9 +209,11 @@ def write_reports(lines: DataFrame, out: str, splits: list[str]) -> None:
             os.path.join(out, s, "report.txt"))
 
 
-def metric_report_sink(spark: SparkSession, folder: str, out: str) -> DataFrame:
+def metric_report_sink(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write each split's Qini score as ``AUUC Score: x.xxx`` to
-    ``<out>/<split>/report.txt`` and return the lines."""
+    ``<out>/<split>/report.txt`` and return the lines read back. Without
+    ``out`` the reports go to a new folder under the shared work folder."""
+    out = out or fresh_path(spark, "reports")
     per_split = uplift_metrics.qini_auc(baseline_scored(spark, folder, with_split=True), "score", ("split",),
                                         n_buckets=default_buckets(spark))
     lines = report_lines(per_split)

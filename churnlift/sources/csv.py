@@ -22,18 +22,25 @@ _CSV_OPTIONS = {
 }
 
 
-def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
-    """Every column of a headered CSV data set as text, named by its header."""
+def read_csv_strings(spark: SparkSession, path: str, null_value: str = "") -> DataFrame:
+    """Every column of a headered CSV data set as text, named by its header.
+
+    Fields equal to ``null_value`` read as null. With the default, empty text
+    also reads as null; data written with a marker such as ``\\N`` keeps
+    empty text and nulls apart.
+    """
     return (
         spark.read.options(**_CSV_OPTIONS)
         .option("multiLine", "true")
         .option("inferSchema", "false")
         .option("enforceSchema", "false")
+        .option("nullValue", null_value)
         .csv(path)
     )
 
 
-def read_csv_by_header(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_csv_by_header(spark: SparkSession, path: str, schema: StructType | str,
+                       null_value: str = "") -> DataFrame:
     """Read a headered CSV data set and return ``schema``'s columns, in
     ``schema``'s order, each found by header name and cast to its type.
 
@@ -42,7 +49,7 @@ def read_csv_by_header(spark: SparkSession, path: str, schema: StructType | str)
     """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    raw = read_csv_strings(spark, path)
+    raw = read_csv_strings(spark, path, null_value)
     header = set(raw.columns)
     missing = [f.name for f in schema.fields if f.name not in header]
     if missing:
@@ -56,11 +63,13 @@ def read_csv_by_header(spark: SparkSession, path: str, schema: StructType | str)
     )
 
 
-def write_csv(df: DataFrame, path: str, columns: list[str] | None = None, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, columns: list[str] | None = None, mode: str = "overwrite",
+              null_value: str = "") -> None:
     """Write a headered CSV data set (a folder of part files) at ``path``.
 
     Fields are quoted with doubled-quote escaping and surrounding spaces are
-    kept; nulls are written as empty unquoted fields and empty text as ``""``.
+    kept; nulls are written as ``null_value`` (by default an empty unquoted
+    field) and empty text as ``""``.
     """
     out = df.select(*columns) if columns else df
     (
@@ -68,5 +77,6 @@ def write_csv(df: DataFrame, path: str, columns: list[str] | None = None, mode:
         .options(**_CSV_OPTIONS)
         .option("quoteAll", "false")
         .option("emptyValue", '""')
+        .option("nullValue", null_value)
         .csv(path)
     )
