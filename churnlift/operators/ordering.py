@@ -40,6 +40,8 @@ def quantile_cuts(df: DataFrame, col: str, n: int, rel_err: float = QUANTILE_ERR
 def bucketize(df: DataFrame, value: Column, out_col: str, cuts: list[float]) -> DataFrame:
     """Add ``out_col``: the index of the range of ``value`` between ``cuts``
     (monotone in ``value``)."""
+    if not cuts:
+        return df.withColumn(out_col, F.lit(0))
     tmp = f"{out_col}__v"
     splits = [-math.inf] + cuts + [math.inf]
     with_v = df.withColumn(tmp, value.cast("double"))
