@@ -136,7 +136,14 @@ def clean(
     """Rows that pass every check, with the time column typed. Repeated rows
     stay: a session or claim sent twice counts twice downstream."""
     marked = with_drop_reason(raw, rules, window, titles)
-    return _typed_output(marked.where(F.col(REASON).isNull()), rules)
+    kept = marked.where(F.col(REASON).isNull())
+    # Simple predicates implied by the reason check; unlike it, they reach the
+    # Parquet reader, which skips row groups that cannot hold a kept row.
+    for c in rules.read_columns:
+        kept = kept.where(F.col(c).isNotNull())
+    if rules.name == "web_visits":
+        kept = kept.where(F.col("title").isin(*titles))
+    return _typed_output(kept, rules)
 
 
 def clean_labels(raw: DataFrame) -> DataFrame:

@@ -37,6 +37,16 @@ def quantile_cuts(df: DataFrame, col: str, n: int, rel_err: float = QUANTILE_ERR
     return sorted({float(q) for q in qs if q is not None and not math.isnan(q)})
 
 
+def quantile_cuts_many(df: DataFrame, cols: list[str], n: int,
+                       rel_err: float = QUANTILE_ERROR) -> list[list[float]]:
+    """:func:`quantile_cuts` of several columns in a single pass."""
+    if n <= 1:
+        return [[] for _ in cols]
+    probs = [i / n for i in range(1, n)]
+    per_col = df.approxQuantile(cols, probs, rel_err)
+    return [sorted({float(q) for q in qs if q is not None and not math.isnan(q)}) for qs in per_col]
+
+
 def bucketize(df: DataFrame, value: Column, out_col: str, cuts: list[float]) -> DataFrame:
     """Add ``out_col``: the index of the range of ``value`` between ``cuts``
     (monotone in ``value``)."""
@@ -62,6 +72,7 @@ def running_totals(
     tie_cols: tuple[str, ...] | list[str] = (),
     n_buckets: int = DEFAULT_BUCKETS,
     prefix: str = "cum_",
+    cuts: list[float] | None = None,
 ) -> DataFrame:
     """Add ``cum_<v>`` for every ``v`` in ``value_cols``: the sum of ``v`` over
     all rows of the same partition up to and including this row, in the order
@@ -70,10 +81,12 @@ def running_totals(
     Rows must be unique in ``(partition_cols, order_col, tie_cols)`` and
     ``order_col`` must be numeric and never null or NaN. ``partition_cols``
     must have few values (a split, an arm): the offsets table has one row
-    per partition value and range and is broadcast.
+    per partition value and range and is broadcast. ``cuts`` may supply the
+    range boundaries (any increasing list); by default they are quantiles.
     """
     part = list(partition_cols)
-    cuts = quantile_cuts(df, order_col, n_buckets)
+    if cuts is None:
+        cuts = quantile_cuts(df, order_col, n_buckets)
     b = bucketize(df, F.col(order_col), "_rng", cuts)
     totals = b.groupBy(*part, "_rng").agg(*[F.sum(v).alias(f"_tot_{v}") for v in value_cols])
     before = Window.partitionBy(*part).orderBy(_order("_rng", descending)).rowsBetween(
@@ -115,11 +128,12 @@ def rank_rows(
     """
     part = list(partition_cols)
     tv = tie_value if tie_value is not None else F.col(tie_col).cast("double")
-    with_tv = df.withColumn("_tie_v", tv)
-    cuts = quantile_cuts(with_tv, "_tie_v", n_buckets)
-    b = bucketize(with_tv, F.col("_tie_v"), "_tie_rng", cuts).drop("_tie_v")
+    with_tv = df.withColumn("_tie_v", tv).withColumn("_ord_v", F.col(order_col).cast("double"))
+    # One sketch pass gives the range boundaries of both the tie and the order key.
+    tie_cuts, order_cuts = quantile_cuts_many(with_tv, ["_tie_v", "_ord_v"], n_buckets)
+    b = bucketize(with_tv, F.col("_tie_v"), "_tie_rng", tie_cuts).drop("_tie_v", "_ord_v")
     groups = b.groupBy(*part, order_col, "_tie_rng").agg(F.count(F.lit(1)).alias("_n"))
-    cum = running_totals(groups, order_col, ["_n"], descending, part, ["_tie_rng"], n_buckets)
+    cum = running_totals(groups, order_col, ["_n"], descending, part, ["_tie_rng"], n_buckets, cuts=order_cuts)
     starts = cum.select(*part, order_col, "_tie_rng", (F.col("cum__n") - F.col("_n")).alias("_start"))
     joined = b.join(starts, [*part, order_col, "_tie_rng"], "inner")
     w = Window.partitionBy(*part, order_col, "_tie_rng").orderBy(

@@ -55,12 +55,18 @@ def arm_points(scored: DataFrame, score_col: str = "score", partition_cols: tupl
     )
 
 
+# The ideal score y * (2T - 1) takes only the values -1, 0 and 1, so its
+# ranges are known without a sketch.
+PERFECT_CUTS = [-0.5, 0.5]
+
+
 def cumulative_arm_counts(scored: DataFrame, score_col: str = "score", partition_cols: tuple[str, ...] = (),
-                          n_buckets: int = DEFAULT_BUCKETS, keep_own: bool = False) -> DataFrame:
+                          n_buckets: int = DEFAULT_BUCKETS, keep_own: bool = False,
+                          cuts: list[float] | None = None) -> DataFrame:
     """At each distinct score, highest first: running counts of rows, treated,
     controls and retained of each arm with score >= it."""
     pts = arm_points(scored, score_col, partition_cols)
-    cum = running_totals(pts, score_col, list(COUNTS), True, partition_cols, (), n_buckets)
+    cum = running_totals(pts, score_col, list(COUNTS), True, partition_cols, (), n_buckets, cuts=cuts)
     cols = [*partition_cols, F.col(score_col).alias("score")]
     cols += [F.col(f"cum_{c}").cast("bigint").alias(c) for c in COUNTS]
     if keep_own:
@@ -76,17 +82,17 @@ def _origin(scored: DataFrame, partition_cols: tuple[str, ...]) -> DataFrame:
 
 
 def qini_curve(scored: DataFrame, score_col: str = "score", partition_cols: tuple[str, ...] = (),
-               n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+               n_buckets: int = DEFAULT_BUCKETS, cuts: list[float] | None = None) -> DataFrame:
     """Qini curve points ``(n, score, qini)``, the origin included (score null)."""
-    cum = cumulative_arm_counts(scored, score_col, partition_cols, n_buckets)
+    cum = cumulative_arm_counts(scored, score_col, partition_cols, n_buckets, cuts=cuts)
     pts = cum.select(*partition_cols, "n", "score",
                      _q(F.col("yt"), F.col("yc"), F.col("nt"), F.col("nc")).alias("qini"))
     return _origin(scored, partition_cols).unionByName(pts)
 
 
 def _areas(scored: DataFrame, score_col: str, partition_cols: tuple[str, ...], n_buckets: int,
-           label: str) -> DataFrame:
-    cum = cumulative_arm_counts(scored, score_col, partition_cols, n_buckets, keep_own=True)
+           label: str, cuts: list[float] | None = None) -> DataFrame:
+    cum = cumulative_arm_counts(scored, score_col, partition_cols, n_buckets, keep_own=True, cuts=cuts)
     q_here = _q(F.col("yt"), F.col("yc"), F.col("nt"), F.col("nc"))
     prev = {c: F.col(c) - F.col(f"own_{c}") for c in COUNTS}
     q_prev = _q(prev["yt"], prev["yc"], prev["nt"], prev["nc"])
@@ -106,7 +112,8 @@ def qini_auc(scored: DataFrame, score_col: str = "score", partition_cols: tuple[
     part = list(partition_cols)
     model = _areas(scored, score_col, partition_cols, n_buckets, "model")
     ideal = scored.withColumn("_perfect", perfect_uplift_score())
-    perfect = _areas(ideal, "_perfect", partition_cols, n_buckets, "perfect").select(*part, "area_perfect")
+    perfect = _areas(ideal, "_perfect", partition_cols, n_buckets, "perfect", PERFECT_CUTS).select(
+        *part, "area_perfect")
     q_total = _q(F.col("_yt"), F.col("_yc"), F.col("_nt"), F.col("_nc"))
     model = model.withColumn("area_random", F.col("_N_model").cast("double") * q_total / 2.0)
     if part:
@@ -139,7 +146,7 @@ def qini_reference_curves(scored: DataFrame, score_col: str = "score", partition
         tot.select(*part, F.lit("random").alias("curve"), F.col("N").cast("bigint").alias("n"),
                    qn.alias("value")))
     ideal = scored.withColumn("_perfect", perfect_uplift_score())
-    perf = qini_curve(ideal, "_perfect", partition_cols, n_buckets).select(
+    perf = qini_curve(ideal, "_perfect", partition_cols, n_buckets, PERFECT_CUTS).select(
         *part, F.lit("perfect").alias("curve"), "n", F.col("qini").alias("value"))
     return rnd.unionByName(perf)
 
