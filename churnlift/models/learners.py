@@ -191,7 +191,7 @@ class RidgeLogisticLearner:
     solver still scales internally for conditioning). ``n`` is one count.
     """
 
-    def __init__(self, c_inv: float = 1.0, max_iter: int = 1000, tol: float = 1e-12):
+    def __init__(self, c_inv: float = 1.0, max_iter: int = 200, tol: float = 1e-9):
         self.c_inv = c_inv
         self.max_iter = max_iter
         self.tol = tol
