@@ -23,33 +23,22 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _part(s: Column, start: int, length: int) -> Column:
-    return s.substr(start, length).cast("int")
-
-
 def parse_time(c: str | Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` text to ``TIMESTAMP_NTZ``; null when not valid."""
+    """``yyyy-MM-dd HH:mm:ss`` text to ``TIMESTAMP_NTZ``; null when not valid.
+
+    The shape check admits only zero-padded digits in the fixed layout; the
+    cast then rejects impossible calendar values (2023-02-29, hour 24).
+    """
     s = _col(c)
     shaped = (F.length(s) == 19) & s.rlike(_TIME_PATTERN)
-    return F.when(
-        shaped,
-        F.try_make_timestamp_ntz(
-            _part(s, 1, 4), _part(s, 6, 2), _part(s, 9, 2),
-            _part(s, 12, 2), _part(s, 15, 2), _part(s, 18, 2),
-        ),
-    )
+    return F.when(shaped, s.try_cast("timestamp_ntz"))
 
 
 def parse_date(c: str | Column) -> Column:
     """``yyyy-MM-dd`` text to that day's midnight as ``TIMESTAMP_NTZ``; null when not valid."""
     s = _col(c)
     shaped = (F.length(s) == 10) & s.rlike(_DATE_PATTERN)
-    return F.when(
-        shaped,
-        F.try_make_timestamp_ntz(
-            _part(s, 1, 4), _part(s, 6, 2), _part(s, 9, 2), F.lit(0), F.lit(0), F.lit(0)
-        ),
-    )
+    return F.when(shaped, s.try_cast("timestamp_ntz"))
 
 
 def parse_text(c: str | Column, kind: str) -> Column:

@@ -25,10 +25,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 64
+# Range cut points only balance work, so a coarse sketch is enough.
+RANGE_ERROR = 0.01
 QUANTILE_ERROR = 0.001
 
 
-def quantile_cuts(df: DataFrame, col: str, n: int, rel_err: float = QUANTILE_ERROR) -> list[float]:
+def quantile_cuts(df: DataFrame, col: str, n: int, rel_err: float = RANGE_ERROR) -> list[float]:
     """Distinct approximate ``1/n .. (n-1)/n`` quantiles of a numeric column."""
     if n <= 1:
         return []
@@ -38,7 +40,7 @@ def quantile_cuts(df: DataFrame, col: str, n: int, rel_err: float = QUANTILE_ERR
 
 
 def quantile_cuts_many(df: DataFrame, cols: list[str], n: int,
-                       rel_err: float = QUANTILE_ERROR) -> list[list[float]]:
+                       rel_err: float = RANGE_ERROR) -> list[list[float]]:
     """:func:`quantile_cuts` of several columns in a single pass."""
     if n <= 1:
         return [[] for _ in cols]
@@ -143,6 +145,33 @@ def rank_rows(
     return ranked.drop("_start", "_tie_rng")
 
 
+def rank_by_key(
+    df: DataFrame,
+    key: Column,
+    order: list[Column],
+    rank_col: str = "rank",
+    n_buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Number rows ``1..N`` by ``order`` when a numeric ``key`` never
+    decreases along that order (ties in ``key`` are allowed).
+
+    Rows are cut into ranges of ``key`` at approximate quantiles, each range
+    is counted, the counts become broadcast offsets, and one window per range
+    numbers its rows: a single shuffle of the rows. A composite order such as
+    (member, time) packs into such a key, which splits a member holding a
+    large share of all rows across many ranges.
+    """
+    keyed = df.withColumn("_key", key.cast("double"))
+    cuts = quantile_cuts(keyed, "_key", n_buckets)
+    b = bucketize(keyed, F.col("_key"), "_rng", cuts).drop("_key")
+    totals = b.groupBy("_rng").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_rng", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    joined = b.join(F.broadcast(offsets), "_rng")
+    w = Window.partitionBy("_rng").orderBy(*order)
+    return joined.withColumn(rank_col, F.col("_off") + F.row_number().over(w)).drop("_rng", "_off")
+
+
 def require_finite(df: DataFrame, col: str) -> DataFrame:
     """Fail the job (lazily, on the executors) if ``col`` is null or NaN."""
     c = F.col(col)

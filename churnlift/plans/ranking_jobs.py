@@ -136,14 +136,24 @@ def approx_rank_buckets(spark: SparkSession, folder: str) -> DataFrame:
         "member_id", F.col("score").alias("prioritization_score"), "bucket")
 
 
+# Span of one member's times in the packed (member, time) ordering key:
+# larger than any seconds-since-1970 value before the year 2096.
+_MEMBER_STRIDE = 4.0e9
+
+
 def sort_events(spark: SparkSession, folder: str) -> DataFrame:
     """Clean app sessions numbered 1..N by member then time: the member
-    timelines with explicit positions. A member holding a large share of all
-    sessions is split into time ranges, so no task gets it whole."""
+    timelines with explicit positions.
+
+    The order packs into one numeric key, ``member * stride + seconds``, that
+    never decreases along (member, time), so the job is a single range
+    numbering: a member holding a large share of all sessions spans many
+    ranges and no task gets it whole.
+    """
     sessions = cleaning.clean_app_usage(read_table(spark, folder, "app_usage"))
-    ranked = ordering.rank_rows(sessions, "member_id", "timestamp", descending=False,
-                                tie_value=ntz_seconds("timestamp"), rank_col="position",
-                                n_buckets=default_buckets(spark))
+    key = F.col("member_id").cast("double") * F.lit(_MEMBER_STRIDE) + ntz_seconds("timestamp")
+    ranked = ordering.rank_by_key(sessions, key, [F.col("member_id"), F.col("timestamp")], "position",
+                                  default_buckets(spark))
     return ranked.select("position", "member_id", "timestamp")
 
 

@@ -74,3 +74,15 @@ def test_null_score_fails_the_job(spark):
     with pytest.raises(Exception):
         uplift_metrics.qini_auc(df).collect()
     assert df.where(F.col("score").isNull()).count() == 1
+
+
+@pytest.mark.parametrize("buckets", [1, 3, 16])
+def test_rank_by_packed_key(spark, buckets):
+    rnd = random.Random(5)
+    rows = [(7 if rnd.random() < 0.4 else rnd.randrange(50), rnd.randrange(1000)) for _ in range(500)]
+    df = spark.createDataFrame(rows, "m bigint, t bigint")
+    key = F.col("m").cast("double") * F.lit(1e4) + F.col("t")
+    got = ordering.rank_by_key(df, key, [F.col("m"), F.col("t")], n_buckets=buckets).collect()
+    ranked = sorted(got, key=lambda r: r["rank"])
+    assert [r["rank"] for r in ranked] == list(range(1, len(rows) + 1))
+    assert [(r["m"], r["t"]) for r in ranked] == sorted(rows)
