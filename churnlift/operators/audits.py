@@ -32,14 +32,15 @@ def _as_text(c: Column, dtype: str) -> Column:
 
 
 def column_profile(df: DataFrame, table: str, extra: dict[str, Column] | None = None,
-                   exact: bool = True, rsd: float = 0.01) -> DataFrame:
+                   exact: bool = True, lg_k: int = 14) -> DataFrame:
     """One row per column of ``df`` (plus ``extra`` derived columns): rows,
     nulls, distinct non-null values and, when ``exact``, the smallest and
     largest value as text (numbers compared as numbers, text by code point).
 
-    With ``exact=False`` distinct counts are HyperLogLog++ estimates of
-    relative standard deviation ``rsd`` and no range is computed: one pass, no
-    shuffle of values, cheap enough for every delivery.
+    With ``exact=False`` distinct counts are HyperLogLog sketch estimates
+    (``2^lg_k`` buckets; about 0.8% relative standard error at 14) and no
+    range is computed: one pass, a fixed-size binary sketch per column and
+    partition, no shuffle of values, cheap enough for every delivery.
     """
     src = df
     if extra:
@@ -56,7 +57,7 @@ def column_profile(df: DataFrame, table: str, extra: dict[str, Column] | None =
                 _as_text(F.max(col), t).alias(f"_hi{i}"),
             ]
         else:
-            aggs.append(F.approx_count_distinct(col, rsd).alias(f"_d{i}"))
+            aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).alias(f"_d{i}"))
     wide = src.agg(*aggs)
     fields = []
     for i, (c, _) in enumerate(cols):

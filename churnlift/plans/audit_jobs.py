@@ -34,10 +34,10 @@ def source_profile(spark: SparkSession, folder: str) -> DataFrame:
     return _union(parts)
 
 
-def approx_source_profile(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
+def approx_source_profile(spark: SparkSession, folder: str, lg_k: int = 14) -> DataFrame:
     """Rows, nulls and estimated distinct values of every raw column, in one
     pass per table."""
-    parts = [audits.column_profile(read_table(spark, folder, n), n, exact=False, rsd=rsd)
+    parts = [audits.column_profile(read_table(spark, folder, n), n, exact=False, lg_k=lg_k)
              for n in PROFILED_TABLES]
     return _union(parts)
 
