@@ -21,11 +21,13 @@ from __future__ import annotations
 
 import json
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from churnlift.models.learners import (
     FEATURES,
@@ -128,6 +130,16 @@ class XLearnerModel:
         return cls(meta["features"], fitted, meta["summary"])
 
 
+def _fit_all(tasks: dict, parallelism: int) -> dict:
+    """Fit ``{name: (learner, rows, label)}``, up to ``parallelism`` at a time."""
+    if parallelism <= 1 or len(tasks) <= 1:
+        return {name: learner.fit(df, label) for name, (learner, df, label) in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(tasks))) as pool:
+        futures = {name: pool.submit(inheritable_thread_target(df.sparkSession)(learner.fit), df, label)
+                   for name, (learner, df, label) in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 class XLearner:
     """Estimator for :class:`XLearnerModel`.
 
@@ -137,8 +149,10 @@ class XLearner:
     """
 
     def __init__(self, features: list[str], outcome_learner=None, effect_learner=None,
-                 propensity_learner=None, label: str = "churn", treatment: str = "outreach"):
+                 propensity_learner=None, label: str = "churn", treatment: str = "outreach",
+                 parallelism: int = 3):
         self.features = list(features)
+        self.parallelism = parallelism
         self.outcome_learner = outcome_learner or GBTClassifierLearner()
         self.effect_learner = effect_learner or GBTRegressorLearner()
         self.propensity_learner = propensity_learner or RidgeLogisticLearner()
@@ -166,19 +180,25 @@ class XLearner:
         train = train.withColumn("_t", t.cast("double")).persist(StorageLevel.MEMORY_AND_DISK)
         fitted = {}
         try:
+            # Independent fits run as concurrent Spark jobs (as cross-validation
+            # does); each is small enough to leave most cores idle on its own.
+            first = {}
             if "outcome" in stages:
-                fitted["mu0"] = self.outcome_learner.fit(train.where(t == 0), "_y")
-                fitted["mu1"] = self.outcome_learner.fit(train.where(t == 1), "_y")
+                first["mu0"] = (self.outcome_learner, train.where(t == 0), "_y")
+                first["mu1"] = (self.outcome_learner, train.where(t == 1), "_y")
+            if "propensity" in stages:
+                first["propensity"] = (self.propensity_learner, train, "_t")
+            fitted.update(_fit_all(first, self.parallelism))
             if "effect" in stages:
                 with_d = self.imputed_effects(train, fitted["mu0"], fitted["mu1"])
                 with_d = with_d.persist(StorageLevel.MEMORY_AND_DISK)
                 try:
-                    fitted["tau0"] = self.effect_learner.fit(with_d.where(t == 0), "d")
-                    fitted["tau1"] = self.effect_learner.fit(with_d.where(t == 1), "d")
+                    fitted.update(_fit_all({
+                        "tau0": (self.effect_learner, with_d.where(t == 0), "d"),
+                        "tau1": (self.effect_learner, with_d.where(t == 1), "d"),
+                    }, self.parallelism))
                 finally:
                     with_d.unpersist()
-            if "propensity" in stages:
-                fitted["propensity"] = self.propensity_learner.fit(train, "_t")
         finally:
             train.unpersist()
         return XLearnerModel(self.features, fitted, summary)
