@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from churnlift.plans.datasets import load_dataset, load_report, warn_dropped
 from churnlift.session import fresh_path
 from churnlift.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 PROFILED_TABLES = ("churn_labels", "member_split", "claims", "web_visits", "app_usage")
 EVENT_TABLES = (("claims", "diagnosis_date"), ("web_visits", "timestamp"), ("app_usage", "timestamp"))
 AUDIT_WINDOW = Window("2025-01-01 00:00:00", "2025-06-30 23:59:59")
@@ -104,23 +107,41 @@ def folder_load(spark: SparkSession, folder: str, extra_tables: tuple[str, ...]
     return report
 
 
-def ingest_churn_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean label rows: no nulls, a valid signup date, labels in {0, 1}."""
+def _log_drops(spark: SparkSession, folder: str, table: str) -> None:
+    """Log the rows the table's cleaner drops, by reason (one small aggregate)."""
+    r = cleaning.drop_counts(read_table(spark, folder, table), cleaning.RULES[table]).first()
+    reasons = {k: r[f"dropped_{k}"] for k in cleaning.REASONS if r[f"dropped_{k}"]}
+    if reasons:
+        log.warning("%s: %d of %d rows dropped while cleaning %s", table, sum(reasons.values()),
+                    r["rows_read"], reasons)
+
+
+def ingest_churn_labels(spark: SparkSession, folder: str, report_drops: bool = True) -> DataFrame:
+    """Clean label rows: no nulls, a valid signup date, labels in {0, 1};
+    logs the rows dropped, by reason."""
+    if report_drops:
+        _log_drops(spark, folder, "churn_labels")
     return cleaning.clean_labels(read_table(spark, folder, "churn_labels"))
 
 
-def ingest_claims(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean claims with a typed diagnosis date."""
+def ingest_claims(spark: SparkSession, folder: str, report_drops: bool = True) -> DataFrame:
+    """Clean claims with a typed diagnosis date; logs the rows dropped, by reason."""
+    if report_drops:
+        _log_drops(spark, folder, "claims")
     return cleaning.clean_claims(read_table(spark, folder, "claims"))
 
 
-def ingest_web_visits(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean health web visits with a typed time."""
+def ingest_web_visits(spark: SparkSession, folder: str, report_drops: bool = True) -> DataFrame:
+    """Clean health web visits with a typed time; logs the rows dropped, by reason."""
+    if report_drops:
+        _log_drops(spark, folder, "web_visits")
     return cleaning.clean_web_visits(read_table(spark, folder, "web_visits"))
 
 
-def ingest_app_usage(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean app sessions, ordered by member then time."""
+def ingest_app_usage(spark: SparkSession, folder: str, report_drops: bool = True) -> DataFrame:
+    """Clean app sessions, ordered by member then time; logs the rows dropped, by reason."""
+    if report_drops:
+        _log_drops(spark, folder, "app_usage")
     return cleaning.sort_sessions(cleaning.clean_app_usage(read_table(spark, folder, "app_usage")))
 
 
