@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from churnlift.constants import DEFAULT_CUTOFF
 from churnlift.models.learners import GBTParams
 from churnlift.models.xlearner import XLearner, XLearnerModel, boosted_xlearner, stratum_xlearner
-from churnlift.operators import features
+from churnlift.operators import features, uplift_metrics
 from churnlift.plans.datasets import load_dataset
-from churnlift.session import fresh_path
+from churnlift.session import default_buckets, fresh_path
 
 FEATURE_LIST = list(features.FEATURE_COLUMNS)
 
@@ -145,3 +145,18 @@ def design_matrix(spark: SparkSession, folder: str) -> DataFrame:
     matrix = features.feature_matrix(ds.labels, ds.claims, ds.web, ds.app)
     cols = [c for c in matrix.columns if c not in ("member_id", "churn", "outreach")]
     return spark.createDataFrame([(i + 1, c) for i, c in enumerate(cols)], "position int, feature string")
+
+
+def model_qini_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Per split, the Qini curve of the train-fitted model's effect score:
+    the points behind the Qini chart of each split (origin included)."""
+    scored = _fit_and_score(spark, folder, ("te",)).select("split", "member_id", "outreach", "churn", "te")
+    return uplift_metrics.qini_curve(scored, "te", ("split",), n_buckets=default_buckets(spark)).select(
+        "split", "n", F.col("score").alias("te"), "qini")
+
+
+def model_outreach_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Per split, how many members to contact by the model's effect score: the
+    Qini point furthest above random targeting, with its gain and share."""
+    scored = _fit_and_score(spark, folder, ("te",)).select("split", "member_id", "outreach", "churn", "te")
+    return uplift_metrics.outreach_size(scored, "te", ("split",), n_buckets=default_buckets(spark))
