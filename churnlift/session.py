@@ -40,9 +40,25 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     return spark
 
 
+_fallback_work_dir: str | None = None
+
+
+def set_fallback_work_dir(path: str) -> None:
+    """A work folder for sessions that name none, such as local test runs.
+
+    Used only when the session has no ``spark.checkpoint.dir``; it then also
+    becomes the session's checkpoint folder.
+    """
+    global _fallback_work_dir
+    _fallback_work_dir = path
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared work folder (``spark.checkpoint.dir``)."""
     d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not d and _fallback_work_dir:
+        spark.sparkContext.setCheckpointDir(_fallback_work_dir)
+        d = spark.sparkContext.getCheckpointDir()
     if not d:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage the executors can reach"
