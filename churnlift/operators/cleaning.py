@@ -179,6 +179,17 @@ def clean_table(raw: DataFrame, name: str, window: Window | None = None,
     return clean(raw, RULES[name], window, titles)
 
 
+def drop_null_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Rows with no null in ``columns`` (all columns by default).
+
+    Unlike ``na.drop`` it keeps NaN values, which are not missing values.
+    """
+    keep = F.lit(True)
+    for c in columns or df.columns:
+        keep = keep & F.col(f"`{c}`").isNotNull()
+    return df.where(keep)
+
+
 def sort_sessions(sessions: DataFrame) -> DataFrame:
     """Order cleaned sessions by member, then time (a range-partitioned sort)."""
     return sessions.orderBy("member_id", "timestamp")

@@ -116,6 +116,20 @@ def fill_gaps(matrix: DataFrame, count_cols: list[str], age_cols: list[str],
     return matrix.select(*cols)
 
 
+def fill_all(df: DataFrame, value: float | int = 0) -> DataFrame:
+    """Fill every null of every numeric column with ``value``."""
+    return df.na.fill(value)
+
+
+def fill_matching(df: DataFrame, pattern: str, value: float | int) -> DataFrame:
+    """Fill nulls in the columns whose names match the regular expression
+    ``pattern`` (for example ``^dx_count_.*$``), in one projection."""
+    import re
+
+    rx = re.compile(pattern)
+    return df.withColumns({c: F.coalesce(F.col(f"`{c}`"), F.lit(value)) for c in df.columns if rx.search(c)})
+
+
 def feature_matrix(labels: DataFrame, claims: DataFrame, web: DataFrame, app: DataFrame,
                    cutoff: str = DEFAULT_CUTOFF, fill: bool = True,
                    age_fill: float = MISSING_AGE) -> DataFrame:

@@ -42,9 +42,31 @@ def conform_raw(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
+TEST_PREFIX = "test_"
+
+
+def _resolve(spark: SparkSession, folder: str, name: str, fmt: str) -> str:
+    """The stored path of table ``name``: ``<name>.<fmt>``, or the held-out
+    split's ``test_<name>.<fmt>``. Both present is a collision and an error."""
+    found = []
+    for stem in (name, TEST_PREFIX + name):
+        path = table_path(folder, stem, fmt)
+        try:
+            spark.read.format(fmt).load(path).schema
+        except AnalysisException:
+            continue
+        found.append(path)
+    if len(found) > 1:
+        raise ValueError(f"{folder} holds both {found[0]} and {found[1]} for table {name}")
+    return found[0] if found else table_path(folder, name, fmt)
+
+
 def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw table of a data set, conformed to its raw layout."""
-    path = table_path(folder, name, fmt)
+    """Read one raw table of a data set, conformed to its raw layout.
+
+    A file named with the held-out split's ``test_`` prefix counts as the table.
+    """
+    path = _resolve(spark, folder, name, fmt) if fmt == "parquet" else table_path(folder, name, fmt)
     if fmt == "parquet":
         df = spark.read.parquet(path)
     elif fmt == "csv":

@@ -56,3 +56,24 @@ def test_csv_data_set_gives_the_same_features(spark):
     b = features.feature_matrix(from_parquet.labels, from_parquet.claims, from_parquet.web, from_parquet.app)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     assert cleaning.RULES.keys() == set(EVENT_AND_LABEL_TABLES)
+
+
+def test_held_out_prefix_and_collisions(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = os.path.join(data_root(), "sf0.001")
+    for t in ("churn_labels", "claims", "web_visits", "app_usage"):
+        shutil.copy(os.path.join(src, f"{t}.parquet"), os.path.join(folder, f"test_{t}.parquet"))
+    ds = load_dataset(spark, folder)
+    assert ds.labels.count() == load_dataset(spark, src).labels.count()
+    shutil.copy(os.path.join(src, "claims.parquet"), os.path.join(folder, "claims.parquet"))
+    with pytest.raises(ValueError, match="both"):
+        read_table(spark, folder, "claims")
+
+
+def test_small_helpers(spark):
+    df = spark.createDataFrame([(1, None, float("nan")), (None, 2, 1.0)], "a bigint, dx_count_x bigint, c double")
+    assert cleaning.drop_null_rows(df, ["a"]).count() == 1
+    assert cleaning.drop_null_rows(df).count() == 0
+    filled = features.fill_matching(df, "^dx_count_.*$", 0).collect()
+    assert [r["dx_count_x"] for r in filled] == [0, 2]
+    assert features.fill_all(df, 0).where("a IS NULL").count() == 0
