@@ -30,22 +30,28 @@ RANGE_ERROR = 0.01
 QUANTILE_ERROR = 0.001
 
 
-def quantile_cuts(df: DataFrame, col: str, n: int, rel_err: float = RANGE_ERROR) -> list[float]:
+def _range_error(n: int) -> float:
+    """Sketch error fine enough that ``n`` ranges stay within a few times
+    their target size."""
+    return min(RANGE_ERROR, 0.5 / max(n, 1))
+
+
+def quantile_cuts(df: DataFrame, col: str, n: int, rel_err: float | None = None) -> list[float]:
     """Distinct approximate ``1/n .. (n-1)/n`` quantiles of a numeric column."""
     if n <= 1:
         return []
     probs = [i / n for i in range(1, n)]
-    qs = df.approxQuantile(col, probs, rel_err)
+    qs = df.approxQuantile(col, probs, rel_err if rel_err is not None else _range_error(n))
     return sorted({float(q) for q in qs if q is not None and not math.isnan(q)})
 
 
 def quantile_cuts_many(df: DataFrame, cols: list[str], n: int,
-                       rel_err: float = RANGE_ERROR) -> list[list[float]]:
+                       rel_err: float | None = None) -> list[list[float]]:
     """:func:`quantile_cuts` of several columns in a single pass."""
     if n <= 1:
         return [[] for _ in cols]
     probs = [i / n for i in range(1, n)]
-    per_col = df.approxQuantile(cols, probs, rel_err)
+    per_col = df.approxQuantile(cols, probs, rel_err if rel_err is not None else _range_error(n))
     return [sorted({float(q) for q in qs if q is not None and not math.isnan(q)}) for qs in per_col]
 
 
