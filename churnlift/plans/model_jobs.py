@@ -16,7 +16,7 @@ from churnlift.models.learners import GBTParams
 from churnlift.models.xlearner import XLearner, XLearnerModel, boosted_xlearner, stratum_xlearner
 from churnlift.operators import features, uplift_metrics
 from churnlift.plans.datasets import load_dataset
-from churnlift.session import default_buckets, fresh_path
+from churnlift.session import default_buckets, fresh_path, shared_dir
 
 FEATURE_LIST = list(features.FEATURE_COLUMNS)
 
@@ -37,6 +37,17 @@ def split_feature_frame(spark: SparkSession, folder: str, cutoff: str = DEFAULT_
     return features.with_split(matrix, ds.split)
 
 
+def checkpointed_features(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """The split feature frame, written once to the shared checkpoint folder.
+
+    Fitting reads it many times and scoring once more; the checkpoint cuts
+    the lineage back to the event tables, so neither recomputes the event
+    aggregates and a lost executor re-reads the written rows.
+    """
+    shared_dir(spark)
+    return split_feature_frame(spark, folder, cutoff).checkpoint(eager=True)
+
+
 def train_rows(frame: DataFrame) -> DataFrame:
     return frame.where(F.col("split") == "train")
 
@@ -53,7 +64,7 @@ def fit_on_train(frame: DataFrame, learner: XLearner | None = None,
 
 def _fit_and_score(spark: SparkSession, folder: str, outputs: tuple[str, ...],
                    learner: XLearner | None = None, stages: tuple[str, ...] = ALL_STAGES) -> DataFrame:
-    frame = split_feature_frame(spark, folder)
+    frame = checkpointed_features(spark, folder)
     model = fit_on_train(frame, learner, stages)
     return model.transform(frame, outputs)
 
@@ -66,7 +77,7 @@ def arm_outcome_models(spark: SparkSession, folder: str) -> DataFrame:
 
 def imputed_effects(spark: SparkSession, folder: str) -> DataFrame:
     """Train rows with their imputed individual effect ``d``."""
-    frame = split_feature_frame(spark, folder)
+    frame = checkpointed_features(spark, folder)
     learner = boosted_xlearner(FEATURE_LIST, JOB_GBT)
     model = learner.fit(train_rows(frame), ("outcome",))
     scored = model.transform(train_rows(frame), ("mu0", "mu1"))
@@ -100,7 +111,7 @@ def evaluation_frame(spark: SparkSession, folder: str) -> DataFrame:
 def xlearner_fit(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Fit the five sub-models on train, store the model with its feature
     list, and report the rows each sub-model was fitted on."""
-    frame = split_feature_frame(spark, folder)
+    frame = checkpointed_features(spark, folder)
     model = fit_on_train(frame)
     model.save(out or fresh_path(spark, "xlearner"))
     return model.fit_report(spark)
@@ -126,7 +137,7 @@ def batch_scoring(spark: SparkSession, folder: str, model_path: str | None = Non
 
     Without ``model_path`` a model is first fitted on train and stored.
     """
-    frame = split_feature_frame(spark, folder)
+    frame = checkpointed_features(spark, folder)
     if model_path is None:
         model_path = fresh_path(spark, "xlearner")
         fit_on_train(frame).save(model_path)
