@@ -73,5 +73,5 @@ RAW_SCHEMAS = {
 # Short feature prefixes of the three event sources.
 SOURCE_PREFIX = {"claims": "dx", "web_visits": "wv", "app_usage": "au"}
 
-# Outreach size the original analysis read off its Qini curve.
+# Default length of the outreach list (members to contact) for top-n reports.
 DEFAULT_TOP_N = 1600
