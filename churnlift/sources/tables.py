@@ -66,7 +66,7 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
 
     A file named with the held-out split's ``test_`` prefix counts as the table.
     """
-    path = _resolve(spark, folder, name, fmt) if fmt == "parquet" else table_path(folder, name, fmt)
+    path = _resolve(spark, folder, name, fmt)
     if fmt == "parquet":
         df = spark.read.parquet(path)
     elif fmt == "csv":
