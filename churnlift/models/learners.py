@@ -60,8 +60,9 @@ class FittedGBTClassifier:
         value = F.col(f"{tmp}_cls") if self.hard else vector_to_array(F.col(f"{tmp}_p"))[1]
         return scored.withColumn(out_col, value.cast("double")).drop(f"{tmp}_p", f"{tmp}_raw", f"{tmp}_cls")
 
-    def save(self, path: str) -> dict:
-        self.model.write().overwrite().save(path)
+    def save(self, path: str, overwrite: bool = False) -> dict:
+        w = self.model.write()
+        (w.overwrite() if overwrite else w).save(path)
         return {"kind": self.kind, "hard": self.hard}
 
     @classmethod
@@ -89,8 +90,9 @@ class FittedGBTRegressor:
             v = F.least(v, F.lit(float(self.hi)))
         return m.transform(df).withColumn(out_col, v.cast("double")).drop(f"_{out_col}_raw")
 
-    def save(self, path: str) -> dict:
-        self.model.write().overwrite().save(path)
+    def save(self, path: str, overwrite: bool = False) -> dict:
+        w = self.model.write()
+        (w.overwrite() if overwrite else w).save(path)
         return {"kind": self.kind, "lo": self.lo, "hi": self.hi}
 
     @classmethod
@@ -114,8 +116,9 @@ class FittedLogistic:
         return scored.withColumn(out_col, vector_to_array(F.col(f"{tmp}_p"))[1].cast("double")).drop(
             f"{tmp}_p", f"{tmp}_raw", f"{tmp}_cls")
 
-    def save(self, path: str) -> dict:
-        self.model.write().overwrite().save(path)
+    def save(self, path: str, overwrite: bool = False) -> dict:
+        w = self.model.write()
+        (w.overwrite() if overwrite else w).save(path)
         return {"kind": self.kind}
 
     @classmethod
@@ -145,7 +148,7 @@ class FittedStratumMean:
         key = F.expr(self.stratum_sql).cast("string")
         return df.withColumn(out_col, F.coalesce(lookup[key], fallback).cast("double"))
 
-    def save(self, path: str) -> dict:
+    def save(self, path: str, overwrite: bool = False) -> dict:
         return {"kind": self.kind, "stratum_sql": self.stratum_sql, "means": self.means, "overall": self.overall}
 
     @classmethod

@@ -113,14 +113,15 @@ class XLearnerModel:
         return spark.createDataFrame(
             [(m, int(n), len(self.features)) for m, n in rows], "model string, rows bigint, features int")
 
-    def save(self, path: str) -> None:
-        """Store the sub-models and the feature list under ``path``."""
+    def save(self, path: str, overwrite: bool = False) -> None:
+        """Store the sub-models and the feature list under ``path``; an
+        existing model there is replaced only with ``overwrite``."""
         spark = SparkSession.getActiveSession()
         meta = {"features": self.features, "summary": self.summary, "models": {}}
         for name, fitted in self.fitted.items():
-            meta["models"][name] = fitted.save(os.path.join(path, name))
+            meta["models"][name] = fitted.save(os.path.join(path, name), overwrite)
         spark.createDataFrame([(json.dumps(meta, sort_keys=True),)], "value string").coalesce(1).write.mode(
-            "overwrite").text(os.path.join(path, "metadata"))
+            "overwrite" if overwrite else "errorifexists").text(os.path.join(path, "metadata"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> XLearnerModel:

@@ -84,7 +84,7 @@ def unparseable_time_quarantine(spark: SparkSession, folder: str, out: str | Non
     the quarantine is written as a table and returned as written."""
     parts = [audits.unparseable_times(read_table(spark, folder, t), t, c, k) for t, c, k in audits.TIME_COLUMNS]
     path = out or fresh_path(spark, "time_quarantine")
-    _union(parts).write.mode("overwrite").parquet(path)
+    _union(parts).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

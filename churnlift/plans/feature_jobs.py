@@ -20,7 +20,7 @@ from churnlift.sources.tables import read_table
 def _write_and_reread(spark: SparkSession, df: DataFrame, out: str | None, kind: str,
                       partition_by: list[str] | None = None) -> DataFrame:
     path = out or fresh_path(spark, kind)
-    w = df.write.mode("overwrite")
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)

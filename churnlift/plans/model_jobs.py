@@ -145,7 +145,7 @@ def batch_scoring(spark: SparkSession, folder: str, model_path: str | None = Non
     unlabelled = frame.where(F.col("split") == "test").select("member_id", *model.features)
     scores = model.transform(unlabelled, ("te",)).select("member_id", "te")
     path = out or fresh_path(spark, "scores")
-    scores.write.mode("overwrite").parquet(path)
+    scores.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -174,7 +174,7 @@ def write_ranked_lists(ranked: DataFrame, out: str, splits: list[str]) -> dict[s
     for s in splits:
         path = os.path.join(out, s, "top_n.csv")
         part = ranked.where(F.col("split") == s).select("member_id", "prioritization_score", "rank")
-        write_csv(part.orderBy("rank"), path)
+        write_csv(part.orderBy("rank"), path, mode="overwrite")
         paths[s] = path
     return paths
 

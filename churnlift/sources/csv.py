@@ -63,7 +63,7 @@ def read_csv_by_header(spark: SparkSession, path: str, schema: StructType | str,
     )
 
 
-def write_csv(df: DataFrame, path: str, columns: list[str] | None = None, mode: str = "overwrite",
+def write_csv(df: DataFrame, path: str, columns: list[str] | None = None, mode: str = "errorifexists",
               null_value: str = "") -> None:
     """Write a headered CSV data set (a folder of part files) at ``path``.
 

@@ -45,7 +45,7 @@ def merge_aggregates(stored: DataFrame, delivery: DataFrame) -> DataFrame:
 
 def store_aggregates(aggs: DataFrame, path: str) -> DataFrame:
     """Write aggregates to ``path`` and return the stored table."""
-    aggs.write.mode("overwrite").parquet(path)
+    aggs.write.mode("errorifexists").parquet(path)
     return aggs.sparkSession.read.parquet(path)
 
 
