@@ -45,36 +45,40 @@ def conform_raw(df: DataFrame, name: str) -> DataFrame:
 TEST_PREFIX = "test_"
 
 
-def _resolve(spark: SparkSession, folder: str, name: str, fmt: str) -> str:
-    """The stored path of table ``name``: ``<name>.<fmt>``, or the held-out
-    split's ``test_<name>.<fmt>``. Both present is a collision and an error."""
-    found = []
-    for stem in (name, TEST_PREFIX + name):
-        path = table_path(folder, stem, fmt)
-        try:
-            spark.read.format(fmt).load(path).schema
-        except AnalysisException:
-            continue
-        found.append(path)
-    if len(found) > 1:
-        raise ValueError(f"{folder} holds both {found[0]} and {found[1]} for table {name}")
-    return found[0] if found else table_path(folder, name, fmt)
+def _load(spark: SparkSession, path: str, fmt: str) -> DataFrame:
+    if fmt == "parquet":
+        return spark.read.parquet(path)
+    if fmt == "csv":
+        from churnlift.sources.csv import read_csv_strings
+
+        return read_csv_strings(spark, path)
+    raise ValueError(f"unsupported format {fmt!r}")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.format("text").load(path).schema
+    except AnalysisException:
+        return False
+    return True
 
 
 def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw table of a data set, conformed to its raw layout.
 
-    A file named with the held-out split's ``test_`` prefix counts as the table.
+    A file named with the held-out split's ``test_`` prefix counts as the
+    table; a folder holding both ``<name>`` and ``test_<name>`` is refused.
     """
-    path = _resolve(spark, folder, name, fmt)
-    if fmt == "parquet":
-        df = spark.read.parquet(path)
-    elif fmt == "csv":
-        from churnlift.sources.csv import read_csv_strings
-
-        df = read_csv_strings(spark, path)
+    plain = table_path(folder, name, fmt)
+    prefixed = table_path(folder, TEST_PREFIX + name, fmt)
+    try:
+        df = _load(spark, plain, fmt)
+        df.schema
+    except AnalysisException:
+        df = _load(spark, prefixed, fmt)
     else:
-        raise ValueError(f"unsupported format {fmt!r}")
+        if _exists(spark, prefixed):
+            raise ValueError(f"{folder} holds both {plain} and {prefixed} for table {name}")
     return conform_raw(df, name)
 
 
