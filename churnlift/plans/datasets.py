@@ -52,11 +52,14 @@ def load_dataset(
     titles: tuple[str, ...] = HEALTH_TITLES,
     fmt: str = "parquet",
     extra_tables: tuple[str, ...] = (),
+    window_web_visits: bool = True,
 ) -> Dataset:
     """Read the four required tables (and ``member_split`` when asked),
     refusing a data set that lacks any of them, and clean each by its rules.
 
-    Tables other than the known ones load uncleaned.
+    An observation ``window`` applies to all three event tables; with
+    ``window_web_visits=False`` web visits keep events outside it. Tables
+    other than the known ones load uncleaned.
     """
     names = list(REQUIRED_TABLES) + ([SPLIT_TABLE] if with_split else []) + list(extra_tables)
     required = list(REQUIRED_TABLES) + ([SPLIT_TABLE] if with_split else [])
@@ -64,7 +67,8 @@ def load_dataset(
     ds = Dataset(raw=raw)
     for name, df in raw.items():
         if name in cleaning.RULES:
-            ds.clean[name] = cleaning.clean_table(df, name, window, titles)
+            w = None if (name == "web_visits" and not window_web_visits) else window
+            ds.clean[name] = cleaning.clean_table(df, name, w, titles)
         else:
             ds.clean[name] = df
     return ds

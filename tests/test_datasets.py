@@ -77,3 +77,15 @@ def test_small_helpers(spark):
     filled = features.fill_matching(df, "^dx_count_.*$", 0).collect()
     assert [r["dx_count_x"] for r in filled] == [0, 2]
     assert features.fill_all(df, 0).where("a IS NULL").count() == 0
+
+
+def test_window_can_spare_web_visits(spark):
+    from churnlift.operators.cleaning import Window
+
+    folder = os.path.join(data_root(), "sf0.001")
+    w = Window("2025-01-01 00:00:00", "2025-06-30 23:59:59")
+    all_windowed = load_dataset(spark, folder, window=w)
+    spared = load_dataset(spark, folder, window=w, window_web_visits=False)
+    unwindowed = load_dataset(spark, folder)
+    assert spared.web.count() == unwindowed.web.count() > all_windowed.web.count()
+    assert spared.app.count() == all_windowed.app.count()
