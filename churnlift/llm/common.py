@@ -18,6 +18,9 @@ ASCII_SPACE = " \t\n\x0b\x0c\r"
 # of very long documents cannot fill a worker's memory.
 BATCH_BYTES = 16 << 20
 
+# Short rows that may be sent to every executor, some 10 MB of them.
+BROADCAST_ROWS = 200_000
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Table ``name`` of a data set folder."""
@@ -38,6 +41,12 @@ def stored(df: DataFrame, kind: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def if_few(rows: DataFrame) -> DataFrame:
+    """``rows``, marked to be sent to every executor only if they are counted to be
+    few. The rows must be short: a key and a small value."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` with its lineage cut by a checkpoint in the shared folder."""
     spark = df.sparkSession

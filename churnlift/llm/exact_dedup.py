@@ -128,12 +128,17 @@ def dedup_delivery(docs: DataFrame, snapshot: Snapshot) -> DataFrame:
                          F.lower(F.hex("digest")).alias("text_sha256"))
 
 
-def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of equal texts among all documents of a data set.
+def deduplicate(docs: DataFrame) -> DataFrame:
+    """Groups of equal texts within one table.
 
     Half of the documents, by a hash of their key, stand as the stored snapshot
     and the other half as the new delivery; the result covers both.
     """
-    docs = table(spark, folder, "documents").select("doc_id", "text")
+    docs = docs.select("doc_id", "text")
     new = F.xxhash64("doc_id") >= 0
     return dedup_delivery(docs.where(new), take_snapshot(docs.where(~new)))
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of equal texts among all documents of a data set."""
+    return deduplicate(table(spark, folder, "documents"))
