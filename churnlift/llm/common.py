@@ -16,7 +16,7 @@ ASCII_SPACE = " \t\n\x0b\x0c\r"
 
 # Python workers get texts in batches of at most this many bytes, so that a run
 # of very long documents cannot fill a worker's memory.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 
 # Short rows that may be sent to every executor, some 10 MB of them.
 BROADCAST_ROWS = 200_000

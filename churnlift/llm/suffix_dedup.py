@@ -32,7 +32,7 @@ from churnlift.llm.common import if_few, map_texts, stored, table
 from churnlift.llm.suffix_order import WINDOW, repeated_windows, window_anchors
 
 # Distinct contexts of one anchor that are sorted together, and in one buffer.
-SORTED_CONTEXTS = 4096
+SORTED_CONTEXTS = 2048
 
 
 def _utf8(text: str | None) -> bytes:
