@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlift.llm import binary_fuse
-from churnlift.llm.common import ASCII_SPACE, stored, table, text_or_empty
+from churnlift.llm.common import ASCII_SPACE, if_few, stored, table, text_or_empty
 
 # Digests in one filter, and in one task's share of a delivery.
 BUCKET_DIGESTS = 50_000
@@ -99,10 +99,10 @@ def _same_bytes(pairs: DataFrame, docs: DataFrame, snapshot_docs: DataFrame) ->
     """``pairs`` after comparing both texts; different texts with one SHA-256 stop the job."""
     new = docs.select(F.col("doc_id").alias("new_id"), squeezed_text().alias("new_text"))
     old = snapshot_docs.select(F.col("doc_id").alias("old_id"), squeezed_text().alias("old_text"))
-    ids = pairs.select("digest", F.col("best.doc_id").alias("new_id"), F.col("old_best.doc_id").alias("old_id"))
+    ids = if_few(pairs.select("digest", F.col("best.doc_id").alias("new_id"), F.col("old_best.doc_id").alias("old_id")))
     # A repeated doc_id may carry several texts, so texts are also held against the digest.
-    new = new.join(ids.select("new_id", "digest"), "new_id").where(F.unhex(F.sha2("new_text", 256)) == F.col("digest"))
-    old = old.join(ids.select("old_id", "digest"), "old_id").where(F.unhex(F.sha2("old_text", 256)) == F.col("digest"))
+    new = new.join(ids, "new_id").drop("old_id").where(F.unhex(F.sha2("new_text", 256)) == F.col("digest"))
+    old = old.join(ids, "old_id").drop("new_id").where(F.unhex(F.sha2("old_text", 256)) == F.col("digest"))
     compared = new.join(old, "digest").groupBy("digest").agg(
         F.min((F.col("new_text") == F.col("old_text")).cast("int")).alias("equal"))
     checked = F.when(F.col("equal") == 1, True).otherwise(

@@ -9,11 +9,12 @@ indexed whole and with each single element deleted instead. Which of the two a b
 uses, and how many spare segments, follows from the expected number of index rows
 and of empty segments, which would match by chance.
 
-Documents with equal sets are one node. Within a group of nodes that share a
-segment, all are compared with one centre first; nodes connected by then need no
-further comparison. Only pairs still apart are compared directly, and where such a
-group is large, its nodes must first agree on a second segment too. Every candidate
-pair is verified on the full sets, and no possible link is left out.
+Documents with equal sets are one node. Each node is first compared with the centre
+that it shares most segments with; groups of nodes that are connected by then need
+no further comparison. Nodes that share a segment but are still apart, such as
+distant versions of one text, must also share one of their rarest shingles: of a
+linked pair, the rarest 15% of each set cannot all be missing in the other. Every
+candidate pair is verified on the full sets, and no possible link is left out.
 
 Odd input: null, empty and blank texts have no shingles and link with nothing;
 texts of one to three words are a single shingle; repeated rows link; an empty table
@@ -38,12 +39,14 @@ from churnlift.llm.components import connected_components
 
 SHINGLE_WORDS = 4
 PERCENT = 85
-# Nodes still apart that may be compared pair by pair within one group.
-LARGE_GROUP = 64
-STAR_ROUNDS = 2
+# Sets that are looked at to tell frequent shingles, and the most that are noted.
+# They decide the order in which shingles count as rare, never the result.
+SAMPLED_SETS = 1000
+FREQUENT_SHINGLES = 300_000
 # Cost, in index rows, of a set whose matching segments may all be empty.
 EMPTY_COST = 20_000
 
+# Kinds of index keys. Two sets that lack one element each differ in two and never link.
 SEGMENT, WHOLE, DELETION = 0, 1, 2
 
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], dtype=np.uint64)
@@ -138,65 +141,124 @@ def index_keys(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(keys), np.concatenate(kinds)
 
 
+def _node(shingles: np.ndarray) -> int:
+    """The key of a set, as a signed number."""
+    return xxhash.xxh3_64_intdigest(shingles.tobytes(), seed=2) - (1 << 63)
+
+
 def _index_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = []
-        for text in batch["text"]:
-            shingles = shingle_set(text)
-            keys, kinds = index_keys(shingles) if shingles.size else (shingles, shingles)
-            node = xxhash.xxh3_64_intdigest(shingles.tobytes(), seed=2) if shingles.size else None
-            rows.append((shingles.size, None if node is None else node - (1 << 63),
-                         keys.view(np.int64), kinds.astype(np.int8)))
-        out = pd.DataFrame(rows, columns=["n_shingles", "node", "keys", "kinds"])
-        yield out.assign(doc_id=batch["doc_id"].array, node=out["node"].astype("Int64"))
+        sets = [shingle_set(text) for text in batch["text"]]
+        indexed = [index_keys(s) if s.size else (s, s) for s in sets]
+        yield pd.DataFrame({
+            "n_shingles": [s.size for s in sets],
+            # A column of numbers and gaps would otherwise become floating point.
+            "node": pd.array([_node(s) if s.size else None for s in sets], dtype="Int64"),
+            "keys": [keys.view(np.int64) for keys, _ in indexed],
+            "kinds": [kinds.astype(np.int8) for _, kinds in indexed],
+            "doc_id": batch["doc_id"].array})
+
+
+def _sketch(shingles: np.ndarray) -> bytes:
+    """Two to four bits for each element: the parity of the elements that fall on a bit."""
+    bits = 1 << max(3, int(2 * shingles.size - 1).bit_length())
+    return np.packbits(np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).tobytes()
+
+
+def sketch_difference(a: bytes, b: bytes) -> int:
+    """A number of elements that two sets differ in at least."""
+    x, y = sorted((np.frombuffer(a, dtype=np.uint8), np.frombuffer(b, dtype=np.uint8)), key=len)
+    while y.size > x.size:
+        y = y[:y.size // 2] ^ y[y.size // 2:]
+    return int(np.bitwise_count(x ^ y).sum())
+
+
+def _may_link(a: pd.Series, b: pd.Series, sizes: pd.Series) -> pd.Series:
+    return pd.Series([(100 + PERCENT) * sketch_difference(x, y) <= (100 - PERCENT) * n for x, y, n in zip(a, b, sizes, strict=True)],
+                     dtype=bool)
 
 
 def _set_of_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield pd.DataFrame({"node": batch["node"], "shingles": [shingle_set(t).view(np.int64) for t in batch["text"]]})
+        sets = [s for s in map(shingle_set, batch["text"]) if s.size]
+        yield pd.DataFrame({"node": [_node(s) for s in sets], "size": [s.size for s in sets],
+                            "sketch": [_sketch(s) for s in sets], "shingles": [s.view(np.int64) for s in sets]})
+
+
+def _sets_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The full sets of ``nodes`` (each with a ``doc_id`` that has it), with sketches."""
+    texts = docs.select("doc_id", "text").join(if_few(nodes.select("doc_id")), "doc_id").select("text")
+    return stored(map_texts(texts, _set_of_texts, "node long, size long, sketch binary, shingles array<long>"), "candidate-sets")
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) of nodes whose sets are similar enough."""
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
-                    .select("node", "doc_id"), "wanted-sets")
-    sets = stored(map_texts(docs.select("doc_id", "text").join(if_few(wanted), "doc_id").select("node", "text"), _set_of_texts,
-                            "node long, shingles array<long>").dropDuplicates(["node"]), "candidate-sets")
-    left, right = (sets.select(F.col("node").alias(side), F.col("shingles").alias(f"{side}_set")) for side in "ab")
+def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) of nodes whose sets are similar enough.
+
+    Sketches rule most others out, so that few full sets are moved.
+    """
+    may_link = F.pandas_udf(_may_link, "boolean")
+
+    def side(name: str, column: str, rows: DataFrame) -> DataFrame:
+        return rows.select(F.col("node").alias(name), F.col("size").alias(f"{name}_size"), F.col(column).alias(f"{name}_set"))
+
+    close = stored(pairs.join(side("a", "sketch", sets), "a").join(side("b", "sketch", sets), "b")
+                   .where(may_link("a_set", "b_set", F.col("a_size") + F.col("b_size"))).select("a", "b").distinct(), "close-pairs")
+    needed = sets.join(if_few(stored(close.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "close-nodes")), "node", "left_semi")
     common = F.size(F.array_intersect("a_set", "b_set"))
-    sized = pairs.join(left, "a").join(right, "b").select(
-        "a", "b", common.alias("common"), (F.size("a_set") + F.size("b_set")).alias("sizes"))
-    return sized.where(f"100 * common >= {PERCENT} * (sizes - common)").select("a", "b")
+    sized = close.join(side("a", "shingles", needed), "a").join(side("b", "shingles", needed), "b").select(
+        "a", "b", common.alias("common"), (F.col("a_size") + F.col("b_size")).alias("sizes"))
+    return sized.where(f"100 * common >= {PERCENT} * (sizes - common)").select("a", "b").distinct()
 
 
 def _apart(groups: DataFrame, labels: DataFrame) -> DataFrame:
-    """Groups whose nodes are not all connected yet: ``key``, ``node``, ``component``, ``n``."""
+    """The groups (``key``, ``node``) whose nodes are not all connected, with each
+    node's ``component``."""
     labelled = groups.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    spread = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                         F.count("*").alias("n")).where("low != high and n > 1").drop("low", "high")
-    return labelled.join(spread, "key")
+    spread = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    return labelled.join(spread.select("key"), "key", "left_semi").select(*groups.columns, "component")
 
 
-def _stars(apart: DataFrame) -> DataFrame:
-    """Pairs of each group's first node with those that are in other components."""
-    first = apart.groupBy("key").agg(F.min(F.struct("node", "component")).alias("centre"))
-    return (apart.join(first, "key").where("component != centre.component")
-            .select(F.col("centre.node").alias("a"), F.col("node").alias("b")).distinct())
+def _rare_keys(sets: DataFrame) -> DataFrame:
+    """The rarest shingles of each set, enough that linked sets share one, with
+    their place ``at`` in the set's order of rarity and the set's ``size``."""
+    sample = sets.orderBy(F.xxhash64("node")).limit(SAMPLED_SETS).select(F.explode("shingles").alias("shingle"))
+    noted = (sample.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+             .orderBy(F.desc("n"), "shingle").limit(FREQUENT_SHINGLES).toPandas().sort_values("shingle"))
+    frequent, times = noted["shingle"].to_numpy(np.int64), noted["n"].to_numpy(np.int64)
 
+    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            keys = []
+            for shingles in batch["shingles"]:
+                at = np.minimum(np.searchsorted(frequent, shingles), max(frequent.size - 1, 0))
+                n = np.where(frequent[at] == shingles, times[at], 0) if frequent.size else np.zeros(shingles.size)
+                first = shingles.size - -(-PERCENT * shingles.size // 100) + 1
+                keys.append(shingles[np.lexsort((shingles, n))[:first]])
+            yield pd.DataFrame({"node": batch["node"], "size": batch["shingles"].map(len), "keys": keys})
 
-def _pairs_apart(groups: DataFrame) -> DataFrame:
-    """Pairs of nodes in different components that share a key."""
-    other = groups.select("key", F.col("node").alias("b"), F.col("component").alias("b_component"))
-    return (groups.select("key", F.col("node").alias("a"), "component").join(other, "key")
-            .where("a < b and component != b_component").select("a", "b").distinct())
+    ordered = map_texts(sets, rarest, "node long, size long, keys array<long>")
+    return ordered.select("node", "size", F.posexplode("keys").alias("at", "key"))
 
 
-def _second_keys(large: DataFrame) -> DataFrame:
-    """Groups of nodes that share two keys, both of large groups."""
-    held = large.groupBy("node", "component").agg(F.array_sort(F.collect_set("key")).alias("held"))
-    first = held.select("node", "component", "held", F.posexplode("held").alias("at", "one"))
-    both = first.select("node", "component", "one", F.explode(F.expr("slice(held, at + 2, size(held))")).alias("two"))
-    return both.select("node", "component", F.xxhash64("one", "two").alias("key"))
+def _nearest_centres(matched: DataFrame) -> DataFrame:
+    """Each node with the centre that it shares most keys with."""
+    shared = matched.groupBy("a", "b").agg(F.count("*").alias("n"))
+    return shared.groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a")).select("a", "b")
+
+
+def _pairs_apart(groups: DataFrame) -> DataFrame:
+    """Pairs of nodes in different components that share a rare shingle.
+
+    All sets follow one order of rarity. Before the first shingle that two sets
+    share, each has only shingles that the other lacks, which bounds their
+    intersection; pairs that cannot reach the similarity are never made.
+    """
+    a, b = groups.alias("a"), groups.alias("b")
+    most = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
+    reachable = 100 * most >= PERCENT * (F.col("a.size") + F.col("b.size") - most)
+    return (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.node") < F.col("b.node"))
+                   & (F.col("a.component") != F.col("b.component")) & reachable)
+            .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
 
 
 def similar_sets(docs: DataFrame) -> DataFrame:
@@ -209,23 +271,19 @@ def similar_sets(docs: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("key").orderBy("kind", "node")
     matched = stored(rows.withColumn("centre", F.first(F.struct("kind", "node")).over(in_order))
                      .where("node != centre.node").where(f"kind = {SEGMENT} or centre.kind = {WHOLE}")
-                     .select("key", "kind", F.col("centre.node").alias("a"), F.col("node").alias("b")).distinct(), "matched-sets")
-    links = stored(_linked(matched.select("a", "b").distinct(), docs, nodes), "links")
+                     .select("key", F.col("centre.node").alias("a"), F.col("node").alias("b")).distinct(), "matched-sets")
+    members = matched.select("key", F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = _sets_of(stored(members.select("node").distinct().join(nodes, "node"), "matched-nodes"), docs)
+    links = stored(_linked(_nearest_centres(matched), sets), "links")
+    labels = connected_components(links)
+    left = stored(_apart(members, labels).select("node").distinct(), "nodes-apart")
+    rare = stored(_rare_keys(sets.join(if_few(left), "node", "left_semi")), "rare-shingles")
+    repeated = stored(_apart(rare, labels), "rare-groups")
+    centres = repeated.groupBy("key").agg(F.min("node").alias("a")).join(repeated, "key").where("a != node")
+    links = stored(links.unionByName(_linked(_nearest_centres(centres.select("a", F.col("node").alias("b"))), sets)), "links")
     labels = connected_components(links)
-    # Every group's first node has met all others by now.
-    groups = matched.where(f"kind = {SEGMENT}").select("key", F.col("b").alias("node"))
-    apart = stored(_apart(groups, labels), "groups-apart")
-    for _ in range(STAR_ROUNDS):
-        if apart.isEmpty():
-            break
-        links = stored(links.unionByName(_linked(stored(_stars(apart), "stars"), docs, nodes)), "links")
-        labels = connected_components(links)
-        apart = stored(_apart(apart.select("key", "node"), labels), "groups-apart")
-    if not apart.isEmpty():
-        pairs = _pairs_apart(apart.where(f"n <= {LARGE_GROUP}")).unionByName(
-            _pairs_apart(_second_keys(apart.where(f"n > {LARGE_GROUP}")))).distinct()
-        links = stored(links.unionByName(_linked(stored(pairs, "pairs-apart"), docs, nodes)), "links")
-        labels = connected_components(links)
+    pairs = stored(_pairs_apart(_apart(repeated.drop("component"), labels)), "pairs-apart")
+    labels = connected_components(links.unionByName(_linked(pairs, sets)))
     named = nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     classes = named.join(smallest, "component").select("node", "component_id")
