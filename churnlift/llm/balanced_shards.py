@@ -35,13 +35,14 @@ def _uniform(*cols: Column | str) -> Column:
 def _propagate(cells: DataFrame, shards: int, capacity: int, step: int) -> DataFrame:
     """One round over ``cells`` (link, shard, n): move minorities under quotas."""
     by_link = Window.partitionBy("link")
-    target = F.max(F.struct("n", "shard")).over(by_link)["shard"]
+    # Equal votes are settled by hash, so that no shard attracts more keys than another.
+    target = F.max(F.struct("n", F.xxhash64("link", "shard").alias("lot"), "shard")).over(by_link)["shard"]
     voted = cells.withColumn("target", target)
-    loads = cells.groupBy("shard").agg(F.sum("n").alias("load"))
+    staying = voted.where("shard = target").groupBy("shard").agg(F.sum("n").alias("load"))
     wanted = voted.where("shard != target").groupBy(F.col("target").alias("shard")).agg(F.sum("n").alias("asked"))
     share = F.least(F.lit(1.0), F.greatest(F.lit(0.0), capacity - F.coalesce("load", F.lit(0))) / F.col("asked"))
     # One row for each of the few shards.
-    quotas = wanted.join(loads, "shard", "left").select(F.col("shard").alias("target"), share.alias("share"))
+    quotas = wanted.join(staying, "shard", "left").select(F.col("shard").alias("target"), share.alias("share"))
     moving = voted.join(F.broadcast(quotas), "target", "left").withColumn(
         "moved", F.when(F.col("shard") == F.col("target"), 0).otherwise(
             F.floor(F.col("n") * F.col("share") + _uniform(F.lit(step), "link", "shard"))))

@@ -39,12 +39,11 @@ NORMAL_MEDIAN = 3.357
 
 # Transformed statistics, each with the least spread that counts as one standard
 # deviation: without it, a statistic that is nearly constant would reject any change.
-_LENGTH = F.col("n_words") + MIN_WORDS
 VECTOR = {
-    "x_word_length": (F.log((F.col("word_chars") + 100) / _LENGTH), 0.05),
-    "x_symbols": (F.sqrt(F.col("n_symbols") / _LENGTH), 0.06),
-    "x_punctuation": (F.sqrt(F.col("n_punct") / _LENGTH), 0.06),
-    "x_repetition": (F.sqrt(F.col("n_repeat_words") / _LENGTH), 0.10),
+    "word_length": (f"ln((word_chars + 100) / (n_words + {MIN_WORDS}))", 0.05),
+    "symbols": (f"sqrt(n_symbols / (n_words + {MIN_WORDS}))", 0.06),
+    "punctuation": (f"sqrt(n_punct / (n_words + {MIN_WORDS}))", 0.06),
+    "repetition": (f"sqrt(n_repeat_words / (n_words + {MIN_WORDS}))", 0.10),
 }
 DIMS = len(VECTOR)
 FLOORS = [floor for _, floor in VECTOR.values()]
@@ -58,7 +57,7 @@ def text_vectors(docs: DataFrame) -> DataFrame:
     base_failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return counted.withColumns({"base_failed": base_failed,
-                                "x": F.array(*[value for value, _ in VECTOR.values()])})
+                                "x": F.array(*[F.expr(value) for value, _ in VECTOR.values()])})
 
 
 def _named(col: str) -> Column:
@@ -82,8 +81,7 @@ def _squared_distance(centre: str = "centre", precision: str = "precision") -> C
     return sum((1.0 if i == j else 2.0) * F.col(precision)[i * DIMS + j] * diff[i] * diff[j] for i, j in PAIRS)
 
 
-@F.pandas_udf("array<double>")
-def _inverse(covariances: pd.Series) -> pd.Series:
+def _invert(covariances: pd.Series) -> pd.Series:
     """Inverse of each covariance matrix (upper triangle, row by row), its
     diagonal raised by the least spreads."""
     out = []
@@ -97,6 +95,10 @@ def _inverse(covariances: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
+def _inverse(covariance: Column) -> Column:
+    return F.pandas_udf(_invert, "array<double>")(covariance)
+
+
 def _median_start(grouped: DataFrame) -> DataFrame:
     """Per group, medians and a diagonal covariance from quartiles."""
     quartiles = grouped.groupBy("grp").agg(
