@@ -15,9 +15,11 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, Log
     LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlift.session import fresh_path
+
 FEATURES = "features"
 
 
@@ -132,28 +134,24 @@ class FittedStratumMean:
 
     kind = "stratum_mean"
 
-    def __init__(self, stratum_sql: str, means: dict, overall: float | None):
+    def __init__(self, stratum_sql: str, means: DataFrame, overall: float | None):
         self.stratum_sql = stratum_sql
         self.means = means
         self.overall = overall
 
     def predict(self, df: DataFrame, out_col: str) -> DataFrame:
-        fallback = F.lit(self.overall).cast("double")
-        if not self.means:
-            return df.withColumn(out_col, fallback)
-        pairs = []
-        for k, v in self.means.items():
-            pairs += [F.lit(str(k)), F.lit(float(v))]
-        lookup = F.create_map(*pairs)
-        key = F.expr(self.stratum_sql).cast("string")
-        return df.withColumn(out_col, F.coalesce(lookup[key], fallback).cast("double"))
+        keyed = df.withColumn("_stratum", F.expr(self.stratum_sql).cast("string"))
+        mean = F.coalesce(F.col("_stratum_mean"), F.lit(self.overall).cast("double"))
+        return (keyed.join(self.means, "_stratum", "left").withColumn(out_col, mean)
+                .drop("_stratum", "_stratum_mean"))
 
     def save(self, path: str, overwrite: bool = False) -> dict:
-        return {"kind": self.kind, "stratum_sql": self.stratum_sql, "means": self.means, "overall": self.overall}
+        self.means.write.mode("overwrite" if overwrite else "errorifexists").parquet(path)
+        return {"kind": self.kind, "stratum_sql": self.stratum_sql, "overall": self.overall}
 
     @classmethod
     def load(cls, path: str, meta: dict) -> FittedStratumMean:
-        return cls(meta["stratum_sql"], meta["means"], meta["overall"])
+        return cls(meta["stratum_sql"], SparkSession.active().read.parquet(path), meta["overall"])
 
 
 FITTED_KINDS = {c.kind: c for c in (FittedGBTClassifier, FittedGBTRegressor, FittedLogistic, FittedStratumMean)}
@@ -209,22 +207,17 @@ class RidgeLogisticLearner:
 
 class StratumMeanLearner:
     """Mean label per stratum, the stratum being a SQL expression over the
-    raw feature columns. The means table has one row per stratum; it is
-    checked against ``max_strata`` before it reaches the driver."""
+    raw feature columns. The means are a table of their own, of any size."""
 
-    def __init__(self, stratum_sql: str = "0", max_strata: int = 10000):
+    def __init__(self, stratum_sql: str = "0"):
         self.stratum_sql = stratum_sql
-        self.max_strata = max_strata
 
     def fit(self, df: DataFrame, label: str) -> FittedStratumMean:
-        grouped = df.groupBy(F.expr(self.stratum_sql).cast("string").alias("_s")).agg(
-            F.avg(label).alias("_m"), F.count(F.lit(1)).alias("_n"))
-        n = grouped.count()
-        if n > self.max_strata:
-            raise ValueError(f"{n} strata exceed the limit of {self.max_strata}")
-        means = {r["_s"]: r["_m"] for r in grouped.collect()}
+        means = df.groupBy(F.expr(self.stratum_sql).cast("string").alias("_stratum")).agg(F.avg(label).alias("_stratum_mean"))
+        path = fresh_path(df.sparkSession, "stratum_means")
+        means.write.parquet(path)
         overall = df.agg(F.avg(label)).first()[0]
-        return FittedStratumMean(self.stratum_sql, means, overall)
+        return FittedStratumMean(self.stratum_sql, df.sparkSession.read.parquet(path), overall)
 
 
 def load_fitted(path: str, meta: dict):

@@ -57,7 +57,9 @@ def column_profile(df: DataFrame, table: str, extra: dict[str, Column] | None =
                 _as_text(F.max(col), t).alias(f"_hi{i}"),
             ]
         else:
-            aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).alias(f"_d{i}"))
+            # The sketch passes over empty text, so every text gets a character in front.
+            value = F.concat(F.lit("="), col) if t == "string" else col
+            aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).alias(f"_d{i}"))
     wide = src.agg(*aggs)
     fields = []
     for i, (c, _) in enumerate(cols):

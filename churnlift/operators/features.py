@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from churnlift.constants import DEFAULT_CUTOFF, MISSING_AGE
 from churnlift.functions.timeparse import days_before
@@ -117,8 +118,10 @@ def fill_gaps(matrix: DataFrame, count_cols: list[str], age_cols: list[str],
 
 
 def fill_all(df: DataFrame, value: float | int = 0) -> DataFrame:
-    """Fill every null of every numeric column with ``value``."""
-    return df.na.fill(value)
+    """Fill every null of every numeric column with ``value``; NaN stays."""
+    numeric = {f.name: f.dataType for f in df.schema.fields if isinstance(f.dataType, NumericType)}
+    return df.select(*[F.coalesce(F.col(f"`{c}`"), F.lit(value).cast(numeric[c])).alias(c) if c in numeric
+                       else F.col(f"`{c}`") for c in df.columns])
 
 
 def fill_matching(df: DataFrame, pattern: str, value: float | int) -> DataFrame:
@@ -206,20 +209,19 @@ def claims_features_by_code(claims: DataFrame, codes: list[str], cutoff: str = D
     """
     names = code_column_names(list(codes))
     kept = claims.where(F.col("icd_code").isin(*codes))
-    aggs = []
-    for i, code in enumerate(codes):
-        hit = F.col("icd_code") == F.lit(code)
-        aggs += [
-            F.count_if(hit).alias(f"_n{i}"),
-            F.min(F.when(hit, F.col("diagnosis_date"))).alias(f"_lo{i}"),
-            F.max(F.when(hit, F.col("diagnosis_date"))).alias(f"_hi{i}"),
-        ]
-    wide = kept.groupBy("member_id").agg(*aggs)
+    if not codes:
+        return kept.select("member_id").distinct()
+    # One row per member and code first, so that widening costs nothing per claim.
+    spans = kept.groupBy("member_id", "icd_code").agg(
+        F.count("*").alias("n"), F.min("diagnosis_date").alias("lo"), F.max("diagnosis_date").alias("hi"))
+    wide = spans.groupBy("member_id").pivot("icd_code", list(codes)).agg(
+        F.first("n").alias("n"), F.first("lo").alias("lo"), F.first("hi").alias("hi"))
+    wide = wide.toDF("member_id", *[f"_{part}{i}" for i in range(len(codes)) for part in ("n", "lo", "hi")])
     cols = [F.col("member_id")]
     for i, code in enumerate(codes):
         s = names[code]
         cols += [
-            F.when(F.col(f"_n{i}") > 0, F.col(f"_n{i}")).cast("bigint").alias(f"dx_count_{s}"),
+            F.col(f"_n{i}").cast("bigint").alias(f"dx_count_{s}"),
             days_before(f"_lo{i}", cutoff).alias(f"first_dx_dt_{s}"),
             days_before(f"_hi{i}", cutoff).alias(f"last_dx_dt_{s}"),
         ]

@@ -37,7 +37,7 @@ COUNTS = ("n", "nt", "nc", "yt", "yc")
 
 
 def _q(yt: Column, yc: Column, nt: Column, nc: Column) -> Column:
-    return F.when(nc == 0, yt.cast("double")).otherwise(yt - yc * nt / nc).cast("double")
+    return F.when(nc == 0, yt.cast("double")).otherwise(yt - yc * (nt / nc)).cast("double")
 
 
 def arm_points(scored: DataFrame, score_col: str = "score", partition_cols: tuple[str, ...] = ()) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlift.constants import DEFAULT_CUTOFF, HEALTH_TITLES
+from churnlift.constants import DEFAULT_CUTOFF, HEALTH_TITLES, SPLIT_TABLE
 from churnlift.operators import audits, cleaning
 from churnlift.operators.cleaning import Window
 from churnlift.plans.datasets import load_dataset, load_report, warn_dropped
@@ -101,7 +101,7 @@ def folder_load(spark: SparkSession, folder: str, extra_tables: tuple[str, ...]
     The report is one small aggregate per table; the cleaned tables themselves
     stay lazy, ready for later jobs through :func:`load_dataset`.
     """
-    ds = load_dataset(spark, folder, with_split=True, window=window, extra_tables=extra_tables)
+    ds = load_dataset(spark, folder, window=window, extra_tables=(SPLIT_TABLE, *extra_tables))
     report = load_report(ds, window)
     warn_dropped(report.collect())
     return report

@@ -86,20 +86,13 @@ def split_feature_matrices(spark: SparkSession, folder: str, out: str | None = N
     return written.select("split", *features.MATRIX_COLUMNS)
 
 
-def train_codes(claims: DataFrame, split: DataFrame, train_name: str = "train",
-                max_codes: int = 2000) -> list[str]:
-    """The distinct diagnosis codes of train members, sorted.
-
-    The list sizes the per-code pivot, so its length is checked against
-    ``max_codes`` before it reaches the driver.
-    """
+def train_codes(claims: DataFrame, split: DataFrame, train_name: str = "train") -> list[str]:
+    """The distinct diagnosis codes of train members, sorted: the columns of
+    the per-code pivot."""
     codes = (
         claims.join(split.where(F.col("split") == train_name).select("member_id"), "member_id", "left_semi")
         .select("icd_code").distinct()
     )
-    n = codes.count()
-    if n > max_codes:
-        raise ValueError(f"{n} distinct diagnosis codes exceed the pivot limit of {max_codes}")
     return sorted(r["icd_code"] for r in codes.collect())
 
 

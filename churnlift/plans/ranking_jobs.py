@@ -11,12 +11,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlift.constants import DEFAULT_CUTOFF, DEFAULT_TOP_N
 from churnlift.functions.scores import tenure_baseline_score
-from churnlift.functions.timeparse import ntz_seconds
 from churnlift.operators import cleaning, ordering, uplift_metrics
 from churnlift.session import default_buckets, fresh_path
 from churnlift.sources.csv import read_csv_by_header, write_csv
@@ -136,25 +135,26 @@ def approx_rank_buckets(spark: SparkSession, folder: str) -> DataFrame:
         "member_id", F.col("score").alias("prioritization_score"), "bucket")
 
 
-# Span of one member's times in the packed (member, time) ordering key:
-# larger than any seconds-since-1970 value before the year 2096.
-_MEMBER_STRIDE = 4.0e9
-
-
 def sort_events(spark: SparkSession, folder: str) -> DataFrame:
     """Clean app sessions numbered 1..N by member then time: the member
     timelines with explicit positions.
 
-    The order packs into one numeric key, ``member * stride + seconds``, that
-    never decreases along (member, time), so the job is a single range
-    numbering: a member holding a large share of all sessions spans many
-    ranges and no task gets it whole.
+    The global sort cuts its ranges by member and time together, so a member
+    holding a large share of all sessions spans many ranges. The sorted rows
+    are written once; a row's position is its place in its range plus the rows
+    of earlier ranges, of which there is one total each.
     """
-    sessions = cleaning.clean_app_usage(read_table(spark, folder, "app_usage"))
-    key = F.col("member_id").cast("double") * F.lit(_MEMBER_STRIDE) + ntz_seconds("timestamp")
-    ranked = ordering.rank_by_key(sessions, key, [F.col("member_id"), F.col("timestamp")], "position",
-                                  default_buckets(spark))
-    return ranked.select("position", "member_id", "timestamp")
+    sessions = cleaning.clean_app_usage(read_table(spark, folder, "app_usage")).select("member_id", "timestamp")
+    path = fresh_path(spark, "sorted_events")
+    sessions.orderBy("member_id", "timestamp").withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    # These row numbers hold the range in the upper bits and the place within it in the lower 33.
+    rows = spark.read.parquet(path).withColumn("_range", F.shiftright("_row", 33))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("_range").agg(F.count("*").alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    place = F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))
+    return rows.join(F.broadcast(offsets), "_range").select(
+        (F.col("_before") + place + 1).alias("position"), "member_id", "timestamp")
 
 
 def arm_retention_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,7 +191,7 @@ def read_ranked_lists(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 
 def split_names(split: DataFrame) -> list[str]:
     """The distinct split names (a handful), sorted."""
-    return sorted(r["split"] for r in split.select("split").distinct().limit(1000).collect())
+    return sorted(r["split"] for r in split.select("split").distinct().collect())
 
 
 def ranked_csv_sink(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

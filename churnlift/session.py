@@ -8,6 +8,7 @@ library reads it from the session and never invents one.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -56,7 +57,7 @@ def set_fallback_work_dir(path: str) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared work folder (``spark.checkpoint.dir``)."""
     d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not d and _fallback_work_dir:
+    if not d and _fallback_work_dir and re.match(r"local(\[|$)", spark.sparkContext.master):
         spark.sparkContext.setCheckpointDir(_fallback_work_dir)
         d = spark.sparkContext.getCheckpointDir()
     if not d:
