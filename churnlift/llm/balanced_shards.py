@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from churnlift.llm.common import checkpointed, stored, table, text_or_empty
 
 SHARDS = 40
-ROUNDS = 4
+ROUNDS = 6
 RECORD_OVERHEAD = 16
 
 
@@ -37,6 +37,8 @@ def _propagate(cells: DataFrame, shards: int, capacity: int, step: int) -> DataF
     by_link = Window.partitionBy("link")
     # Equal votes are settled by hash, so that no shard attracts more keys than another.
     target = F.max(F.struct("n", F.xxhash64("link", "shard").alias("lot"), "shard")).over(by_link)["shard"]
+    # A key larger than a shard cannot be united; it stays spread and leaves room for others.
+    target = F.when(F.sum("n").over(by_link) > capacity, F.col("shard")).otherwise(target)
     voted = cells.withColumn("target", target)
     staying = voted.where("shard = target").groupBy("shard").agg(F.sum("n").alias("load"))
     wanted = voted.where("shard != target").groupBy(F.col("target").alias("shard")).agg(F.sum("n").alias("asked"))
