@@ -26,6 +26,8 @@ from churnlift.llm.common import checkpointed, stored, table, text_or_empty
 SHARDS = 40
 ROUNDS = 6
 RECORD_OVERHEAD = 16
+# Rows a shard may hold during the rounds, over its even share; the final cut evens them out.
+SLACK = 1.1
 
 
 def _uniform(*cols: Column | str) -> Column:
@@ -95,7 +97,7 @@ def balance_shards(rows: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS)
     cells = rows.join(counts.where("rows > 1"), "link").groupBy("link", start.alias("shard")).agg(F.count("*").alias("n"))
     cells = checkpointed(cells)
     for step in range(rounds):
-        cells = checkpointed(_propagate(cells, shards, math.ceil(total / shards), step))
+        cells = checkpointed(_propagate(cells, shards, math.ceil(SLACK * total / shards), step))
     placed = _laid_out(cells.unionByName(alone), parts)
     upto = Window.partitionBy("link").orderBy("shard")
     # A link key has one cell per shard at most.
