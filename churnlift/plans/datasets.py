@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from churnlift.constants import HEALTH_TITLES, REQUIRED_TABLES, SPLIT_TABLE
 from churnlift.operators import cleaning
 from churnlift.operators.cleaning import Window
-from churnlift.sources.tables import read_table, read_tables
+from churnlift.sources.tables import find_tables, read_table, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -53,14 +53,22 @@ def load_dataset(
     fmt: str = "parquet",
     extra_tables: tuple[str, ...] = (),
     window_web_visits: bool = True,
+    find_others: bool = False,
 ) -> Dataset:
     """Read the four required tables (and ``member_split`` when asked),
     refusing a data set that lacks any of them, and clean each by its rules.
 
     An observation ``window`` applies to all three event tables; with
     ``window_web_visits=False`` web visits keep events outside it. Tables
-    other than the known ones load uncleaned.
+    other than the known ones load uncleaned; ``find_others`` adds all that lie
+    in the folder, with a warning for each.
     """
+    if find_others:
+        known = (*REQUIRED_TABLES, SPLIT_TABLE, *extra_tables)
+        others = tuple(n for n in find_tables(spark, folder, fmt) if n not in known)
+        for name in others:
+            log.warning("%s: table %s has no cleaning rules and loads as it is", folder, name)
+        extra_tables += others
     names = list(REQUIRED_TABLES) + ([SPLIT_TABLE] if with_split else []) + list(extra_tables)
     required = list(REQUIRED_TABLES) + ([SPLIT_TABLE] if with_split else [])
     raw = read_tables(spark, folder, names, required=required, fmt=fmt)

@@ -19,6 +19,7 @@ from churnlift.functions.scores import tenure_baseline_score
 from churnlift.operators import cleaning, ordering, uplift_metrics
 from churnlift.session import default_buckets, fresh_path
 from churnlift.sources.csv import read_csv_by_header, write_csv
+from churnlift.sources.files import write_line
 from churnlift.sources.tables import read_table
 
 
@@ -212,11 +213,13 @@ def report_lines(per_split: DataFrame) -> DataFrame:
     return per_split.select("split", line.alias("line"))
 
 
-def write_reports(lines: DataFrame, out: str, splits: list[str]) -> None:
-    """Write each split's one-line report to ``<out>/<split>/report.txt``."""
-    for s in splits:
-        lines.where(F.col("split") == s).select("line").coalesce(1).write.mode("overwrite").text(
-            os.path.join(out, s, "report.txt"))
+def write_reports(lines: DataFrame, out: str) -> list[str]:
+    """Write each split's one-line report (``split``, ``line``) as the file
+    ``<out>/<split>/report.txt``; returns the splits written."""
+    reports = lines.select("split", "line").collect()
+    for r in reports:
+        write_line(lines.sparkSession, os.path.join(out, r["split"], "report.txt"), r["line"])
+    return sorted(r["split"] for r in reports)
 
 
 def metric_report_sink(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -226,9 +229,7 @@ def metric_report_sink(spark: SparkSession, folder: str, out: str | None = None)
     out = out or fresh_path(spark, "reports")
     per_split = uplift_metrics.qini_auc(baseline_scored(spark, folder, with_split=True), "score", ("split",),
                                         n_buckets=default_buckets(spark))
-    lines = report_lines(per_split)
-    splits = split_names(read_table(spark, folder, "member_split"))
-    write_reports(lines, out, splits)
+    splits = write_reports(report_lines(per_split), out)
     frames = [spark.read.text(os.path.join(out, s, "report.txt")).select(F.lit(s).alias("split"),
                                                                            F.col("value").alias("line"))
               for s in splits]

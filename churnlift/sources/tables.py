@@ -11,10 +11,11 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlift.constants import RAW_SCHEMAS, REQUIRED_TABLES
+from churnlift.sources.files import list_names
 
 
 class MissingTableError(FileNotFoundError):
@@ -25,6 +26,20 @@ def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(folder, f"{name}.{fmt}")
 
 
+def _as_type(name: str, stored: str, wanted: str) -> Column:
+    """A column cast to its raw type. Whole numbers may be stored as decimals,
+    such as ``1.0``, which many tools write for number columns with gaps."""
+    col = F.col(name)
+    if stored == wanted:
+        return col
+    if wanted in ("int", "bigint"):
+        if stored == "string":
+            col = F.regexp_replace(col, r"\.0*$", "")
+        elif stored in ("float", "double") or stored.startswith("decimal"):
+            col = F.when(col == F.floor(col), col)
+    return col.try_cast(wanted)
+
+
 def conform_raw(df: DataFrame, name: str) -> DataFrame:
     """Select a raw table's known columns by name and cast each to its raw
     type. Text that does not fit a numeric column becomes null."""
@@ -35,11 +50,8 @@ def conform_raw(df: DataFrame, name: str) -> DataFrame:
     missing = [c for c, _ in layout if c not in present]
     if missing:
         raise ValueError(f"table {name} lacks columns {missing}")
-    cols = []
-    for c, typ in layout:
-        src_type = dict(df.dtypes)[c]
-        cols.append((F.col(c) if src_type == typ else F.col(c).try_cast(typ)).alias(c))
-    return df.select(*cols)
+    stored = dict(df.dtypes)
+    return df.select(*[_as_type(c, stored[c], typ).alias(c) for c, typ in layout])
 
 
 TEST_PREFIX = "test_"
@@ -63,6 +75,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def find_tables(spark: SparkSession, folder: str, fmt: str = "parquet") -> list[str]:
+    """Names of all tables in a data set folder, without the ``test_`` prefix."""
+    ending = f".{fmt}"
+    found = {n.removesuffix(ending).removeprefix(TEST_PREFIX) for n in list_names(spark, folder) if n.endswith(ending)}
+    return sorted(found)
+
+
 def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw table of a data set, conformed to its raw layout.
 
