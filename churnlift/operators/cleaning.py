@@ -17,6 +17,7 @@ stage, and let Parquet prune every column they do not read.
 
 from __future__ import annotations
 
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -216,3 +217,25 @@ def drop_counts(
         F.count_if(r == "late").alias("dropped_late"),
         F.count_if(r.isNull()).alias("rows_kept"),
     ).select(F.lit(rules.name).alias("table"), "*")
+
+
+def code_spelling_key(code: str | Column) -> Column:
+    """What all spellings of a diagnosis code share: no dots, no white space, capitals."""
+    bare = F.regexp_replace(code, r"[.\p{IsWhite_Space}]", "")
+    return F.translate(bare, string.ascii_lowercase, string.ascii_uppercase)
+
+
+def repair_codes(claims: DataFrame) -> DataFrame:
+    """Cleaned claims with ``icd_code`` in the spelling that most claims use and the
+    delivered one as ``raw_code``. Of equally common spellings the first in
+    code-point order wins; codes of only dots and white space stay as they are.
+
+    Claims are first counted per spelling, so the choice handles one row for each.
+    """
+    counts = claims.groupBy("icd_code").agg(F.count("*").alias("n")).withColumn("spelling_key", code_spelling_key("icd_code"))
+    best = counts.where("spelling_key != ''").groupBy("spelling_key").agg(
+        F.min_by("icd_code", F.struct(-F.col("n"), "icd_code")).alias("repaired"))
+    spellings = counts.join(best, "spelling_key", "left").select(
+        F.col("icd_code").alias("raw_code"), F.coalesce("repaired", "icd_code").alias("icd_code"))
+    return claims.withColumnRenamed("icd_code", "raw_code").join(spellings, "raw_code").select(
+        "member_id", "raw_code", "icd_code", "diagnosis_date")

@@ -17,7 +17,7 @@ Aggregating before joining is what keeps the join from multiplying rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -242,3 +242,24 @@ def feature_matrix_per_code(labels: DataFrame, claims: DataFrame, web: DataFrame
     counts = [c for c in code_cols + other_cols if "_count" in c]
     ages = [c for c in code_cols + other_cols if "_count" not in c]
     return fill_gaps(matrix.select(*ordered), counts, ages, count_fill, age_fill)
+
+
+def arm_balance(matrix: DataFrame, columns: tuple[str, ...] = FEATURE_COLUMNS) -> DataFrame:
+    """Per feature: non-null rows and mean of contacted (treated) and uncontacted
+    (control) members, and their standardised mean difference.
+
+    The difference is null where an arm has fewer than two values or neither
+    arm varies. All features come from one aggregate over the matrix.
+    """
+    def arm(column: str, outreach: int) -> list[Column]:
+        value = F.when(F.col("outreach") == outreach, F.col(column).cast("double"))
+        return [F.count(value).alias("n"), F.avg(value).alias("mean"), F.var_samp(value).alias("var")]
+
+    totals = matrix.agg(*[F.struct(*arm(c, a)).alias(f"{c}_{a}") for c in columns for a in (1, 0)])
+    per_feature = totals.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(f"{c}_1").alias("t"), F.col(f"{c}_0").alias("c")) for c in columns])))
+    spread = F.sqrt((F.col("t.var") + F.col("c.var")) / 2)
+    return per_feature.select(
+        "feature", F.col("t.n").alias("treated_rows"), F.col("c.n").alias("control_rows"),
+        F.col("t.mean").alias("treated_mean"), F.col("c.mean").alias("control_mean"),
+        F.when(spread > 0, (F.col("t.mean") - F.col("c.mean")) / spread).alias("std_diff"))

@@ -262,3 +262,19 @@ def approx_qini_auc(scored: DataFrame, score_col: str = "score", bins: int = 100
     coarse = bucketize(checked, F.col(score_col), "_bin", cuts).withColumn("_bin", F.col("_bin").cast("double"))
     res = qini_auc(coarse, "_bin", (), n_buckets=8)
     return res.select(F.col("qini_auc").alias("approx_qini_auc"), F.col("members").alias("n"))
+
+
+def uplift_by_decile(scored: DataFrame, score_col: str = "te", n_buckets: int = 64) -> DataFrame:
+    """Per split and tenth of its ranked members (1 holds the highest scores): the
+    mean predicted effect beside the observed retention difference between arms,
+    which is null where an arm is empty."""
+    ranked = rank_rows(scored, score_col, "member_id", partition_cols=("split",), n_buckets=n_buckets)
+    sizes = scored.groupBy("split").agg(F.count("*").alias("split_size"))
+    kept = F.when(F.col("churn") == 0, 1.0).otherwise(0.0)
+    treated, control = F.col("outreach") == 1, F.col("outreach") == 0
+    # A few rows per split and rank range remain after partial aggregation, so few splits are no bottleneck.
+    return (ranked.join(sizes, "split").withColumn("decile", F.expr("cast((10 * rank + split_size - 1) div split_size as int)"))
+            .groupBy("split", "decile").agg(
+                F.count("*").alias("members"), F.count_if(treated).alias("treated"), F.count_if(control).alias("controls"),
+                F.avg(score_col).alias("predicted_effect"),
+                (F.avg(F.when(treated, kept)) - F.avg(F.when(control, kept))).alias("observed_effect")))

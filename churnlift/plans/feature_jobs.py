@@ -120,3 +120,14 @@ def claims_code_filter(spark: SparkSession, folder: str, codes: tuple[str, ...]
     """Clean claims coded exactly as one of the brief's codes."""
     claims = cleaning.clean_claims(read_table(spark, folder, "claims"))
     return features.claims_code_filter(claims, codes)
+
+
+def outreach_balance_audit(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """How far every feature differs between contacted and uncontacted members;
+    uplift scores mislead where the arms differ from the start."""
+    return features.arm_balance(feature_matrix_unfilled(spark, folder, cutoff))
+
+
+def claims_code_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean claims with differently spelled diagnosis codes brought to one spelling."""
+    return cleaning.repair_codes(cleaning.clean_claims(read_table(spark, folder, "claims")))

@@ -171,3 +171,10 @@ def model_outreach_size(spark: SparkSession, folder: str) -> DataFrame:
     Qini point furthest above random targeting, with its gain and share."""
     scored = _fit_and_score(spark, folder, ("te",)).select("split", "member_id", "outreach", "churn", "te")
     return uplift_metrics.outreach_size(scored, "te", ("split",), n_buckets=default_buckets(spark))
+
+
+def uplift_by_decile(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted beside observed effect per tenth of each split's ranked members:
+    whether the model's scores hold on members it has not seen."""
+    scored = evaluation_frame(spark, folder).checkpoint(eager=True)
+    return uplift_metrics.uplift_by_decile(scored, "te", default_buckets(spark))
