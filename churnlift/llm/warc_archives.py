@@ -160,7 +160,8 @@ def read_chunks(manifest: DataFrame, with_data: bool = True) -> DataFrame:
                 if rows:
                     yield pd.DataFrame(rows, columns=columns).astype({"refers_to": "Int64", "page_id": "Int64"})
 
-    return manifest.repartition(F.col("archive")).mapInPandas(read, CHUNK_SCHEMA)
+    # With a stated number, adaptive execution doesn't merge the few short rows into one task that reads every archive.
+    return manifest.repartition(max(1, manifest.count()), "archive").mapInPandas(read, CHUNK_SCHEMA)
 
 
 def archived_records(manifest: DataFrame) -> DataFrame:
