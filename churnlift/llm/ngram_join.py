@@ -46,6 +46,10 @@ FREQUENT_SHINGLES = 300_000
 # Cost, in index rows, of a set whose matching segments may all be empty.
 EMPTY_COST = 20_000
 
+# Rare shingles before each one that tell whether a pair was met already. Any number
+# gives the same pairs; with more, fewer of them are made twice.
+EARLIER_KEYS = 8
+
 # Kinds of index keys. Two sets that lack one element each differ in two and never link.
 SEGMENT, WHOLE, DELETION = 0, 1, 2
 
@@ -251,13 +255,18 @@ def _pairs_apart(groups: DataFrame) -> DataFrame:
 
     All sets follow one order of rarity. Before the first shingle that two sets
     share, each has only shingles that the other lacks, which bounds their
-    intersection; pairs that cannot reach the similarity are never made.
+    intersection; pairs that cannot reach the similarity are never made. Nor is a
+    pair made at a shingle just before which the sets share another one: it is made
+    there. So long texts with much in common do not meet at each of their shingles.
     """
+    before = Window.partitionBy("node").orderBy("at").rowsBetween(-EARLIER_KEYS, -1)
+    groups = groups.withColumn("earlier", F.collect_list("key").over(before))
     a, b = groups.alias("a"), groups.alias("b")
     most = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
     reachable = 100 * most >= PERCENT * (F.col("a.size") + F.col("b.size") - most)
     return (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.node") < F.col("b.node"))
-                   & (F.col("a.component") != F.col("b.component")) & reachable)
+                   & (F.col("a.component") != F.col("b.component")) & reachable
+                   & ~F.arrays_overlap("a.earlier", "b.earlier"))
             .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
 
 
