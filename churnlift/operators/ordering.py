@@ -151,6 +151,13 @@ def rank_rows(
     return ranked.drop("_start", "_tie_rng")
 
 
+def first_rows(df: DataFrame, order_col: str, tie_col: str, n: int, rank_col: str = "rank") -> DataFrame:
+    """The ``n`` rows with the highest ``order_col``, ties by ``tie_col`` ascending,
+    ranked from 1. Every task keeps its own best ``n`` rows; only those are ranked."""
+    order = (F.col(order_col).desc(), F.col(tie_col).asc())
+    return df.orderBy(*order).limit(n).withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+
+
 def rank_by_key(
     df: DataFrame,
     key: Column,

@@ -51,7 +51,8 @@ def prioritization_list(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_n_members(spark: SparkSession, folder: str, n: int = DEFAULT_TOP_N) -> DataFrame:
     """The ``n`` highest-priority rows of the ranked list (all rows when fewer)."""
-    return prioritization_list(spark, folder).where(F.col("rank") <= n)
+    top = ordering.first_rows(baseline_scored(spark, folder), "score", "member_id", n)
+    return top.select("member_id", F.col("score").alias("prioritization_score"), "rank")
 
 
 def cumulative_arm_counts(spark: SparkSession, folder: str) -> DataFrame:
