@@ -50,6 +50,8 @@ def upsert(updates: DataFrame, table: str, keys: list[str], batch_id: int) -> No
     """Replace the rows of ``keys`` present in ``updates`` (insert new ones)
     and commit the result as batch ``batch_id``."""
     spark = updates.sparkSession
+    # Used twice below; without this the stream's aggregate would run twice for each batch.
+    updates = updates.persist()
     prev_id = latest_commit(spark, table, before=batch_id)
     if prev_id is None:
         merged = updates
@@ -58,4 +60,5 @@ def upsert(updates: DataFrame, table: str, keys: list[str], batch_id: int) -> No
         kept = prev.join(updates.select(*keys), keys, "left_anti")
         merged = kept.unionByName(updates.select(*prev.columns))
     merged.write.mode("overwrite").parquet(_snapshot(table, batch_id))
+    updates.unpersist()
     spark.createDataFrame([(int(batch_id),)], "batch_id bigint").write.mode("append").parquet(_commits(table))
