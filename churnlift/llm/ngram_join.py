@@ -1,8 +1,8 @@
 """Jaccard join of word n-gram sets by universe partitioning.
 
-A document's set holds its distinct four-word shingles. Two sets link when their
-intersection is at least 85% of their union, which bounds how many elements they
-can differ in. For every band of set sizes the universe of shingles is cut by hash
+A document's set holds its distinct shingles of a few words, four by default. Two
+sets link when their intersection is at least a given percentage of their union, 85
+by default, which bounds how many elements they can differ in. For every band of set sizes the universe of shingles is cut by hash
 into a few more segments than that bound: by the pigeonhole principle a linked pair
 agrees on several whole segments. Sets too small for more than one difference are
 indexed whole and with each single element deleted instead. Which of the two a band
@@ -13,11 +13,12 @@ Documents with equal sets are one node. Each node is first compared with the cen
 that it shares most segments with; groups of nodes that are connected by then need
 no further comparison. Nodes that share a segment but are still apart, such as
 distant versions of one text, must also share one of their rarest shingles: of a
-linked pair, the rarest 15% of each set cannot all be missing in the other. Every
+linked pair, the rarest shingles of each set, 15% of it at a percentage of 85, cannot
+all be missing in the other. Every
 candidate pair is verified on the full sets, and no possible link is left out.
 
 Odd input: null, empty and blank texts have no shingles and link with nothing;
-texts of one to three words are a single shingle; repeated rows link; an empty table
+texts shorter than a shingle are a single one; repeated rows link; an empty table
 gives an empty result; other columns are ignored.
 """
 
@@ -26,7 +27,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pandas as pd
@@ -53,8 +54,6 @@ EARLIER_KEYS = 8
 # Kinds of index keys. Two sets that lack one element each differ in two and never link.
 SEGMENT, WHOLE, DELETION = 0, 1, 2
 
-_MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], dtype=np.uint64)
-
 
 def _mix(h: np.ndarray) -> np.ndarray:
     h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -62,16 +61,21 @@ def _mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def shingle_set(text: str | None) -> np.ndarray:
+@cache
+def _multipliers(shingle_words: int) -> np.ndarray:
+    return np.array([pow(0x9E3779B97F4A7C15, k + 1, 1 << 64) for k in range(shingle_words)], dtype=np.uint64)
+
+
+def shingle_set(text: str | None, shingle_words: int) -> np.ndarray:
     """Sorted distinct 64-bit hashes of a text's shingles."""
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not words:
         return np.empty(0, dtype=np.uint64)
-    if len(words) < SHINGLE_WORDS:
+    if len(words) < shingle_words:
         return np.array([xxhash.xxh3_64_intdigest(b" ".join(words), seed=1)], dtype=np.uint64)
     codes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
-    n = len(words) - SHINGLE_WORDS + 1
-    return np.unique(_mix(sum(codes[k:k + n] * _MULTIPLIERS[k] for k in range(SHINGLE_WORDS))))
+    n = len(words) - shingle_words + 1
+    return np.unique(_mix(sum(codes[k:k + n] * m for k, m in enumerate(_multipliers(shingle_words)))))
 
 
 @dataclass(frozen=True)
@@ -86,16 +90,16 @@ class Scheme:
 
 
 @cache
-def scheme(band: int) -> Scheme | None:
+def scheme(band: int, percent: int) -> Scheme | None:
     """The scheme of a size band; None where only equal sets can link."""
-    largest = band_starts()[band + 1] - 1
-    differences = 2 * (100 - PERCENT) * largest // (100 + PERCENT)
+    largest = band_starts(percent)[band + 1] - 1
+    differences = 2 * (100 - percent) * largest // (100 + percent)
     if differences == 0:
         return None
 
     def cost(spare: int) -> float:
         segments = differences + 1 + spare
-        empties = segments * math.exp(-PERCENT / 100 * largest / segments)
+        empties = segments * math.exp(-percent / 100 * largest / segments)
         few = sum(math.exp(-empties) * empties**k / math.factorial(k) for k in range(spare))
         return segments + EMPTY_COST * max(0.0, 1 - few)
 
@@ -106,21 +110,21 @@ def scheme(band: int) -> Scheme | None:
 
 
 @cache
-def band_starts() -> list[int]:
+def band_starts(percent: int) -> list[int]:
     """First sizes of the bands. Sizes of linked sets are in one band or neighbours."""
     starts = [1]
     while starts[-1] < 1 << 40:
-        starts.append(100 * starts[-1] // PERCENT + 1)
+        starts.append(100 * starts[-1] // percent + 1)
     return starts
 
 
-def index_keys(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def index_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Index keys of one set and their kinds, for its own band and the next."""
-    own = int(np.searchsorted(band_starts(), shingles.size, side="right")) - 1
+    own = int(np.searchsorted(band_starts(percent), shingles.size, side="right")) - 1
     keys, kinds = [], []
     mixed = _mix(shingles + np.uint64(1))
     for band in (own, own + 1):
-        plan = scheme(band)
+        plan = scheme(band, percent)
         if plan is None:
             continue
         salt = np.uint64(band << 32)
@@ -150,10 +154,10 @@ def _node(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes(), seed=2) - (1 << 63)
 
 
-def _index_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _index_texts(batches: Iterator[pd.DataFrame], shingle_words: int, percent: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        sets = [shingle_set(text) for text in batch["text"]]
-        indexed = [index_keys(s) if s.size else (s, s) for s in sets]
+        sets = [shingle_set(text, shingle_words) for text in batch["text"]]
+        indexed = [index_keys(s, percent) if s.size else (s, s) for s in sets]
         yield pd.DataFrame({
             "n_shingles": [s.size for s in sets],
             # A column of numbers and gaps would otherwise become floating point.
@@ -177,30 +181,29 @@ def sketch_difference(a: bytes, b: bytes) -> int:
     return int(np.bitwise_count(x ^ y).sum())
 
 
-def _may_link(a: pd.Series, b: pd.Series, sizes: pd.Series) -> pd.Series:
-    return pd.Series([(100 + PERCENT) * sketch_difference(x, y) <= (100 - PERCENT) * n for x, y, n in zip(a, b, sizes, strict=True)],
-                     dtype=bool)
-
-
-def _set_of_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _set_of_texts(batches: Iterator[pd.DataFrame], shingle_words: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        sets = [s for s in map(shingle_set, batch["text"]) if s.size]
+        sets = [s for s in (shingle_set(text, shingle_words) for text in batch["text"]) if s.size]
         yield pd.DataFrame({"node": [_node(s) for s in sets], "size": [s.size for s in sets],
                             "sketch": [_sketch(s) for s in sets], "shingles": [s.view(np.int64) for s in sets]})
 
 
-def _sets_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+def _sets_of(nodes: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
     """The full sets of ``nodes`` (each with a ``doc_id`` that has it), with sketches."""
     texts = docs.select("doc_id", "text").join(if_few(nodes.select("doc_id")), "doc_id").select("text")
-    return stored(map_texts(texts, _set_of_texts, "node long, size long, sketch binary, shingles array<long>"), "candidate-sets")
+    return stored(map_texts(texts, partial(_set_of_texts, shingle_words=shingle_words),
+                            "node long, size long, sketch binary, shingles array<long>"), "candidate-sets")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) of nodes whose sets are similar enough.
 
     Sketches rule most others out, so that few full sets are moved.
     """
-    may_link = F.pandas_udf(_may_link, "boolean")
+    @F.pandas_udf("boolean")
+    def may_link(a: pd.Series, b: pd.Series, sizes: pd.Series) -> pd.Series:
+        return pd.Series([(100 + percent) * sketch_difference(x, y) <= (100 - percent) * n for x, y, n in zip(a, b, sizes, strict=True)],
+                         dtype=bool)
 
     def side(name: str, column: str, rows: DataFrame) -> DataFrame:
         return rows.select(F.col("node").alias(name), F.col("size").alias(f"{name}_size"), F.col(column).alias(f"{name}_set"))
@@ -211,7 +214,7 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     common = F.size(F.array_intersect("a_set", "b_set"))
     sized = close.join(side("a", "shingles", needed), "a").join(side("b", "shingles", needed), "b").select(
         "a", "b", common.alias("common"), (F.col("a_size") + F.col("b_size")).alias("sizes"))
-    return sized.where(f"100 * common >= {PERCENT} * (sizes - common)").select("a", "b").distinct()
+    return sized.where(f"100 * common >= {percent} * (sizes - common)").select("a", "b").distinct()
 
 
 def _apart(groups: DataFrame, labels: DataFrame) -> DataFrame:
@@ -222,7 +225,7 @@ def _apart(groups: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled.join(spread.select("key"), "key", "left_semi").select(*groups.columns, "component")
 
 
-def _rare_keys(sets: DataFrame) -> DataFrame:
+def _rare_keys(sets: DataFrame, percent: int) -> DataFrame:
     """The rarest shingles of each set, enough that linked sets share one, with
     their place ``at`` in the set's order of rarity and the set's ``size``."""
     sample = sets.orderBy(F.xxhash64("node")).limit(SAMPLED_SETS).select(F.explode("shingles").alias("shingle"))
@@ -236,7 +239,7 @@ def _rare_keys(sets: DataFrame) -> DataFrame:
             for shingles in batch["shingles"]:
                 at = np.minimum(np.searchsorted(frequent, shingles), max(frequent.size - 1, 0))
                 n = np.where(frequent[at] == shingles, times[at], 0) if frequent.size else np.zeros(shingles.size)
-                first = shingles.size - -(-PERCENT * shingles.size // 100) + 1
+                first = shingles.size - -(-percent * shingles.size // 100) + 1
                 keys.append(shingles[np.lexsort((shingles, n))[:first]])
             yield pd.DataFrame({"node": batch["node"], "size": batch["shingles"].map(len), "keys": keys})
 
@@ -250,7 +253,7 @@ def _nearest_centres(matched: DataFrame) -> DataFrame:
     return shared.groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a")).select("a", "b")
 
 
-def _pairs_apart(groups: DataFrame) -> DataFrame:
+def _pairs_apart(groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes in different components that share a rare shingle.
 
     All sets follow one order of rarity. Before the first shingle that two sets
@@ -263,17 +266,18 @@ def _pairs_apart(groups: DataFrame) -> DataFrame:
     groups = groups.withColumn("earlier", F.collect_list("key").over(before))
     a, b = groups.alias("a"), groups.alias("b")
     most = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
-    reachable = 100 * most >= PERCENT * (F.col("a.size") + F.col("b.size") - most)
+    reachable = 100 * most >= percent * (F.col("a.size") + F.col("b.size") - most)
     return (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.node") < F.col("b.node"))
                    & (F.col("a.component") != F.col("b.component")) & reachable
                    & ~F.arrays_overlap("a.earlier", "b.earlier"))
             .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
 
 
-def similar_sets(docs: DataFrame) -> DataFrame:
+def similar_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """One row per document: ``n_shingles`` and ``component_id``, the smallest
-    ``doc_id`` that links reach from it."""
-    indexed = stored(map_texts(docs.select("doc_id", "text"), _index_texts,
+    ``doc_id`` that links reach from it. Sets of shingles of ``shingle_words`` words
+    link from a Jaccard similarity of ``percent`` on."""
+    indexed = stored(map_texts(docs.select("doc_id", "text"), partial(_index_texts, shingle_words=shingle_words, percent=percent),
                                "n_shingles long, node long, keys array<long>, kinds array<byte>, doc_id long"), "set-index")
     nodes = stored(indexed.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "set-nodes")
     rows = indexed.select("node", F.inline(F.arrays_zip(F.col("keys").alias("key"), F.col("kinds").alias("kind"))).alias("key", "kind"))
@@ -282,17 +286,17 @@ def similar_sets(docs: DataFrame) -> DataFrame:
                      .where("node != centre.node").where(f"kind = {SEGMENT} or centre.kind = {WHOLE}")
                      .select("key", F.col("centre.node").alias("a"), F.col("node").alias("b")).distinct(), "matched-sets")
     members = matched.select("key", F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = _sets_of(stored(members.select("node").distinct().join(nodes, "node"), "matched-nodes"), docs)
-    links = stored(_linked(_nearest_centres(matched), sets), "links")
+    sets = _sets_of(stored(members.select("node").distinct().join(nodes, "node"), "matched-nodes"), docs, shingle_words)
+    links = stored(_linked(_nearest_centres(matched), sets, percent), "links")
     labels = connected_components(links)
     left = stored(_apart(members, labels).select("node").distinct(), "nodes-apart")
-    rare = stored(_rare_keys(sets.join(if_few(left), "node", "left_semi")), "rare-shingles")
+    rare = stored(_rare_keys(sets.join(if_few(left), "node", "left_semi"), percent), "rare-shingles")
     repeated = stored(_apart(rare, labels), "rare-groups")
     centres = repeated.groupBy("key").agg(F.min("node").alias("a")).join(repeated, "key").where("a != node")
-    links = stored(links.unionByName(_linked(_nearest_centres(centres.select("a", F.col("node").alias("b"))), sets)), "links")
+    links = stored(links.unionByName(_linked(_nearest_centres(centres.select("a", F.col("node").alias("b"))), sets, percent)), "links")
     labels = connected_components(links)
-    pairs = stored(_pairs_apart(_apart(repeated.drop("component"), labels)), "pairs-apart")
-    labels = connected_components(links.unionByName(_linked(pairs, sets)))
+    pairs = stored(_pairs_apart(_apart(repeated.drop("component"), labels), percent), "pairs-apart")
+    labels = connected_components(links.unionByName(_linked(pairs, sets, percent)))
     named = nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     classes = named.join(smallest, "component").select("node", "component_id")

@@ -21,6 +21,10 @@ from churnlift.llm.ngram_join import similar_sets
 from churnlift.llm.quality_outliers import judge_quality
 from churnlift.llm.source_mixing import mix_sources
 
+# Near copies share this percentage of their shingles of so many words.
+NEAR_WORDS = 5
+NEAR_PERCENT = 80
+
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` but for the rows whose ``doc_id`` is in ``dropped``."""
@@ -39,7 +43,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
-    return _without(docs, similar_sets(docs).where("doc_id != component_id"))
+    return _without(docs, similar_sets(docs, NEAR_WORDS, NEAR_PERCENT).where("doc_id != component_id"))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

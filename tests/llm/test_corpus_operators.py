@@ -118,18 +118,26 @@ def test_packing_keeps_every_byte_and_separates_sources(docs, rows):
         assert len({source[r["doc_id"]] for r in held}) == len(held)
 
 
-def test_similar_sets_match_all_pairs(docs, rows):
+@pytest.mark.parametrize(("n", "percent"), [(4, 85), (5, 80)])
+def test_similar_sets_match_all_pairs(spark, docs, rows, n, percent):
+    # Versions of one text with more and more words added or changed, around both limits.
+    base = [f"w{i}" for i in range(200)]
+    versions = [base + [f"x{k}-{i}" for i in range(6 * k)] for k in range(1, 12)]
+    versions += [[f"y{k}-{i}" if i % (200 // k) == 20 else w for i, w in enumerate(base)] for k in range(1, 8)]
+    more = [(1000 + i, " ".join(v), "en", "s0", None, "x", "y") for i, v in enumerate([base, *versions])]
+    docs, rows = docs.unionByName(spark.createDataFrame(more, SCHEMA)), rows + more
+
     def shingles(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-        return {tuple(words)} if 0 < len(words) < 4 else {tuple(words[i:i + 4]) for i in range(len(words) - 3)}
+        return {tuple(words)} if 0 < len(words) < n else {tuple(words[i:i + n]) for i in range(len(words) - n + 1)}
 
     sets, component = {r[0]: shingles(r[1]) for r in rows}, {r[0]: r[0] for r in rows}
     for _ in rows:
         for a, x in sets.items():
             for b, y in sets.items():
-                if x and y and 100 * len(x & y) >= 85 * len(x | y):
+                if x and y and 100 * len(x & y) >= percent * len(x | y):
                     component[a] = component[b] = min(component[a], component[b])
-    got = ngram_join.similar_sets(docs).collect()
+    got = ngram_join.similar_sets(docs, n, percent).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == {i: (len(sets[i]), component[i]) for i in sets}
 
 

@@ -18,3 +18,12 @@ def test_stages_keep_clean_documents_and_drop_copies(spark):
         assert docs.columns == columns, name
     kept = {r["doc_id"] for r in docs.select("doc_id").collect()}
     assert kept == set(range(60)) - {1} | {61}
+
+
+def test_near_copies_with_scattered_edits_or_added_text_go(spark):
+    base, other = [f"a{i}" for i in range(200)], [f"b{i}" for i in range(80)]
+    edited = [f"new{i}" if i in (40, 80, 120, 160) else w for i, w in enumerate(base)]
+    texts = [base, edited, other, other + [f"more{i}" for i in range(16)], other[:40] + base[:40]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    kept = corpus_pipeline.dissimilar_documents(spark, docs, "")
+    assert {r["doc_id"] for r in kept.collect()} == {0, 2, 4}
