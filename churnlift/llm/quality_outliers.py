@@ -3,8 +3,9 @@
 Every document becomes a short vector of transformed text statistics. Per
 language and source, a minimum-covariance-determinant estimate describes what
 ordinary documents look like: starting from medians and quartiles, repeated
-concentration steps take the mean and covariance of the closest three quarters
-of the documents. A document is rejected when its Mahalanobis distance from its
+concentration steps take the mean and covariance of the closest half of the
+documents, so that poor texts do not pass for ordinary ones while they are the
+minority of a group. A document is rejected when its Mahalanobis distance from its
 own group's centre is beyond ``MAX_DISTANCE``, or when a base rule fails.
 
 All documents take part in every step, as grouped Spark aggregates of a few
@@ -30,7 +31,7 @@ from churnlift.llm.text_statistics import COUNTS_SCHEMA, count_texts
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 MIN_GROUP = 200
-CORE_SHARE = 0.75
+CORE_SHARE = 0.5
 STEPS = 3
 MAX_DISTANCE = 8.0
 

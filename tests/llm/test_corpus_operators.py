@@ -82,6 +82,16 @@ def test_quality_counts_and_outliers(spark):
     assert got[303]["n_repeat_words"] == 240 and got[304]["n_dup_lines"] == 2 and got[302]["n_words"] == 0
 
 
+def test_poor_texts_are_outliers_in_a_group_that_they_fill_to_two_fifths(spark):
+    rng = random.Random(2)
+    words = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 9))) for _ in range(3000)]
+    good = [" ".join(rng.sample(words, rng.randint(60, 200))) + "." for _ in range(300)]
+    poor = [" ".join(w + "#" * rng.randint(1, 4) for w in rng.sample(words, rng.randint(60, 200))) for _ in range(200)]
+    got = _by_id(quality_outliers.judge_quality(spark.createDataFrame(
+        [(i, t, "en", "s") for i, t in enumerate(good + poor)], "doc_id long, text string, lang string, source string")))
+    assert [i for i in got if got[i]["kept"] != (i < 300)] == []
+
+
 def test_fuse_filters_hold_every_key():
     keys = np.random.default_rng(5).integers(0, 2**63, 20_000).astype(np.uint64)
     for n in (0, 1, 2, 7, 20_000):
