@@ -5,9 +5,11 @@ hashed shards, each round lets a key's documents vote and moves the minority
 towards the shard that holds most of their neighbours, as far as that shard's
 quota of free rows reaches. A final cut of the resulting order into equal pieces
 makes row counts differ by at most one, and splits at most one key at each border.
+Keys with more rows than a shard may hold come first in that order, each in one
+piece: they fill shards side by side, and the other keys share what is left.
 
 A key's documents in one shard are interchangeable, so rounds work on counts per
-key and shard: a key that holds a third of all rows is some forty short rows.
+key and shard, never on single documents.
 
 Odd input: null and empty texts are equal and have size 16; repeated rows are
 neighbours; fewer rows than shards leave some shards empty; an empty table gives
@@ -34,13 +36,10 @@ def _uniform(*cols: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*cols), 11) * F.lit(math.ldexp(1, -53))
 
 
-def _propagate(cells: DataFrame, shards: int, capacity: int, step: int) -> DataFrame:
+def _propagate(cells: DataFrame, capacity: int, step: int) -> DataFrame:
     """One round over ``cells`` (link, shard, n): move minorities under quotas."""
-    by_link = Window.partitionBy("link")
     # Equal votes are settled by hash, so that no shard attracts more keys than another.
-    target = F.max(F.struct("n", F.xxhash64("link", "shard").alias("lot"), "shard")).over(by_link)["shard"]
-    # A key larger than a shard cannot be united; it stays spread and leaves room for others.
-    target = F.when(F.sum("n").over(by_link) > capacity, F.col("shard")).otherwise(target)
+    target = F.max(F.struct("n", F.xxhash64("link", "shard").alias("lot"), "shard")).over(Window.partitionBy("link"))["shard"]
     voted = cells.withColumn("target", target)
     staying = voted.where("shard = target").groupBy("shard").agg(F.sum("n").alias("load"))
     wanted = voted.where("shard != target").groupBy(F.col("target").alias("shard")).agg(F.sum("n").alias("asked"))
@@ -90,15 +89,18 @@ def balance_shards(rows: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS)
     """Add ``shard`` and ``slot`` to rows with a ``doc_id`` and a 64-bit ``link`` key."""
     total = rows.count()
     parts = max(1, math.isqrt(total))
+    capacity = math.ceil(SLACK * total / shards)
     counts = rows.groupBy("link").agg(F.count("*").alias("rows"))
+    # Fewer keys than shards, in front of the first shard.
+    large = counts.where(F.col("rows") > capacity).select("link", F.lit(-1).alias("shard"), F.col("rows").alias("n"))
     alone = counts.where("rows = 1").select(
         "link", F.pmod(F.xxhash64("link", F.lit(0)), F.lit(shards)).cast("int").alias("shard"), F.col("rows").alias("n"))
     start = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")
-    cells = rows.join(counts.where("rows > 1"), "link").groupBy("link", start.alias("shard")).agg(F.count("*").alias("n"))
+    cells = rows.join(counts.where(F.col("rows").between(2, capacity)), "link").groupBy("link", start.alias("shard")).agg(F.count("*").alias("n"))
     cells = checkpointed(cells)
     for step in range(rounds):
-        cells = checkpointed(_propagate(cells, shards, math.ceil(SLACK * total / shards), step))
-    placed = _laid_out(cells.unionByName(alone), parts)
+        cells = checkpointed(_propagate(cells, capacity, step))
+    placed = _laid_out(cells.unionByName(alone).unionByName(large), parts)
     upto = Window.partitionBy("link").orderBy("shard")
     # A link key has one cell per shard at most.
     places = (placed.withColumn("until", F.sum("n").over(upto)).groupBy("link")

@@ -165,6 +165,8 @@ def test_shards_are_even_and_keep_links(spark):
     counts = got.groupby("shard").size()
     assert len(got) == 4003 and len(counts) == 10 and counts.max() - counts.min() <= 1
     assert all(sorted(g) == list(range(len(g))) for _, g in got.groupby("shard")["slot"])
+    # A third of all rows has one key, which needs four shards of 400 rows.
+    assert got[got.link == -1].shard.nunique() == 4
     # 667 keys of four rows each; a few stay split where quotas were full, and one at each border.
     assert (got[got.link >= 0].groupby("link").shard.nunique() > 1).sum() <= 33
 
