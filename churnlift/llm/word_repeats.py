@@ -11,9 +11,9 @@ Counts are never too low, so no repeated window is lost. A second pass groups ex
 those windows that may be repeated, by 128 bits of hash, and keeps the first of each.
 
 Odd input: null and empty texts have no words; texts shorter than a window lose nothing;
-a missing ``doc_id`` counts as the smallest; rows with one ``doc_id`` count as the same
-document, so that none of them is earlier than the others at the same place; an empty
-table gives an empty result; other columns are ignored.
+a missing ``doc_id`` counts as the smallest; rows with one ``doc_id`` follow each other in
+the order of their texts, so the later ones lose what the first has; an empty table gives
+an empty result; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, compress
 
 import numpy as np
 import pandas as pd
@@ -42,21 +43,32 @@ BLOCK_WINDOWS = 4 << 20
 COUNTERS_PER_WINDOW = 4
 BYTES_PER_WORD = 6
 
-MULTIPLIERS = np.array([pow(0x9E3779B97F4A7C15, k + 1, 1 << 64) for k in range(WINDOW)], dtype=np.uint64)
+# A window's place is its group of documents and, in the lower bits, its first word there.
+WORD_BITS = 40
+
+MULTIPLIER = 0x9E3779B97F4A7C15
 
 
 def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").split()
 
 
-def window_keys(words: list[bytes]) -> np.ndarray:
-    """Two 64-bit hashes of every window, as two rows."""
-    if len(words) < WINDOW:
-        return np.empty((2, 0), dtype=np.uint64)
-    codes = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, words)), dtype="<u8").reshape(-1, 2).T
-    n = len(words) - WINDOW + 1
-    keys = sum(codes[:, k:k + n] * m for k, m in enumerate(MULTIPLIERS))
-    return (keys ^ (keys >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+def window_keys(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """The windows of several texts put one behind the other: where each starts, and its
+    two 64-bit hashes as two rows. No window crosses from one text to the next."""
+    ends = np.cumsum([0, *map(len, texts)])
+    n = int(ends[-1])
+    codes = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, chain.from_iterable(texts))), dtype="<u8").reshape(-1, 2).T
+    starts = np.flatnonzero(np.repeat(ends[1:], np.diff(ends)) - np.arange(n) >= WINDOW)
+    # Differences of prefix sums of a polynomial, shifted back to the same power.
+    powers = np.cumprod(np.full(n, MULTIPLIER, dtype=np.uint64))
+    inverse = np.cumprod(np.full(n, pow(MULTIPLIER, -1, 1 << 64), dtype=np.uint64))
+    keys = np.empty((2, starts.size), dtype=np.uint64)
+    for row, code in enumerate(codes):
+        sums = np.cumsum(np.append(np.uint64(0), code * powers))
+        key = (sums[starts + WINDOW] - sums[starts]) * inverse[starts]
+        keys[row] = (key ^ (key >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return starts, keys
 
 
 @dataclass(frozen=True)
@@ -92,7 +104,7 @@ def _sketch_texts(batches: Iterator[pd.DataFrame], sketch: Sketch) -> Iterator[p
     starts = np.arange(sketch.blocks + 1) * sketch.width
     for batch in batches:
         for group, texts in batch.groupby("group")["text"]:
-            keys = np.concatenate([window_keys(words_of(text)) for text in texts], axis=1)
+            _, keys = window_keys([words_of(text) for text in texts])
             rows = []
             for row in range(SKETCH_ROWS):
                 filled = np.sort(sketch.counters(keys[row]))
@@ -103,57 +115,62 @@ def _sketch_texts(batches: Iterator[pd.DataFrame], sketch: Sketch) -> Iterator[p
             yield pd.DataFrame(rows, columns=["group", "block", "counters"])
 
 
-def _merge_block(parts: pd.DataFrame) -> pd.DataFrame:
+def _merge_block(parts: pd.DataFrame, sketch: Sketch) -> pd.DataFrame:
     """Those counters of each part that exceed one over all parts of the block."""
     filled = [_unpacked(data) for data in parts["counters"]]
-    counters, n = np.unique(np.concatenate(filled), return_counts=True)
-    repeated = counters[n > 1]
-    return parts.assign(counters=[_packed(np.intersect1d(f, repeated)) for f in filled])
+    once, more = np.zeros(sketch.width, dtype=bool), np.zeros(sketch.width, dtype=bool)
+    for counters in filled:
+        more[counters[once[counters]]] = True
+        more[counters[1:][counters[1:] == counters[:-1]]] = True
+        once[counters] = True
+    return parts.assign(counters=[_packed(np.unique(counters[more[counters]])) for counters in filled])
 
 
 def _may_repeat(keys: np.ndarray, merged: pd.DataFrame, sketch: Sketch) -> np.ndarray:
-    """Whether each window's estimated count exceeds one."""
-    may = np.ones(keys.shape[1], dtype=bool)
+    """The windows whose estimated count exceeds one."""
+    found = np.arange(keys.shape[1])
     for row in range(SKETCH_ROWS):
         own = merged[merged["block"] // sketch.blocks == row]
-        repeated = np.unique(np.concatenate([np.empty(0, dtype=np.int64), *(
-            _unpacked(data) + block % sketch.blocks * sketch.width for data, block in zip(own["counters"], own["block"], strict=True))]))
-        may &= np.isin(sketch.counters(keys[row]), repeated)
-    return may
+        repeated = [_unpacked(data) + int(block) % sketch.blocks * sketch.width
+                    for data, block in zip(own["counters"], own["block"], strict=True)]
+        counters = pd.Series(sketch.counters(keys[row, found]))
+        found = found[counters.isin(np.concatenate([np.empty(0, dtype=np.int64), *repeated])).to_numpy()]
+    return found
 
 
-def _keyed_windows(texts: pd.DataFrame, notes: pd.DataFrame, sketch: Sketch) -> tuple[list, np.ndarray, np.ndarray, np.ndarray]:
-    """All words of a group of documents; the keys of its windows, which of them may
-    repeat, and where each document's windows start."""
+def _candidates(texts: pd.DataFrame, merged: pd.DataFrame, sketch: Sketch) -> tuple[pd.DataFrame, list[list[bytes]], np.ndarray, np.ndarray]:
+    """A group's documents in order and their words, with the places in the group and
+    the keys of the windows that may repeat."""
+    texts = texts.assign(text=texts["text"].fillna("")).sort_values(["place", "text"])
     words = [words_of(text) for text in texts["text"]]
-    keys = [window_keys(w) for w in words]
-    starts = np.cumsum([0, *(k.shape[1] for k in keys)])
-    keys = np.concatenate([np.empty((2, 0), dtype=np.uint64), *keys], axis=1)
-    return words, keys, _may_repeat(keys, notes[notes["counters"].notna()], sketch), starts
+    starts, keys = window_keys(words)
+    may = _may_repeat(keys, merged, sketch)
+    return texts, words, starts[may], keys[:, may]
 
 
-def _candidates(texts: pd.DataFrame, merged: pd.DataFrame, sketch: Sketch) -> pd.DataFrame:
-    _, keys, may, starts = _keyed_windows(texts, merged, sketch)
-    found = np.flatnonzero(may)
-    doc = np.searchsorted(starts, found, side="right") - 1
-    high, low = keys[:, found].view(np.int64)
-    return pd.DataFrame({"high": high, "low": low, "place": texts["place"].to_numpy()[doc], "start": found - starts[doc],
-                         "group": texts["group"].to_numpy()[doc]})
+def _keyed_candidates(texts: pd.DataFrame, merged: pd.DataFrame, sketch: Sketch) -> pd.DataFrame:
+    if texts.empty:
+        return pd.DataFrame({"high": [], "low": [], "at": []})
+    _, _, starts, keys = _candidates(texts, merged, sketch)
+    high, low = keys.view(np.int64)
+    return pd.DataFrame({"high": high, "low": low, "at": (int(texts["group"].iloc[0]) << WORD_BITS) + starts})
 
 
 def _without_repeats(texts: pd.DataFrame, notes: pd.DataFrame, sketch: Sketch) -> pd.DataFrame:
-    words, _, may, starts = _keyed_windows(texts, notes, sketch)
-    firsts = notes[notes["firsts"].notna()].set_index("place")["firsts"].to_dict()
+    texts, words, starts, _ = _candidates(texts, notes[notes["counters"].notna()], sketch)
+    firsts = np.concatenate([np.empty(0, dtype=np.int64), *notes["firsts"].dropna()])
+    repeated = np.setdiff1d(starts, firsts & ((1 << WORD_BITS) - 1), assume_unique=True)
+    ends = np.cumsum([0, *map(len, words)])
+    step = np.zeros(ends[-1] + 1, dtype=np.int64)
+    step[repeated] += 1
+    step[repeated + WINDOW] -= 1
+    gone = np.cumsum(step) > 0
     rows = []
-    for i, (place, own) in enumerate(zip(texts["place"], words, strict=True)):
-        repeated = np.setdiff1d(np.flatnonzero(may[starts[i]:starts[i + 1]]), firsts.get(place, []))
-        step = np.zeros(len(own) + 1, dtype=np.int64)
-        step[repeated] += 1
-        step[repeated + WINDOW] -= 1
-        gone = np.cumsum(step[:-1]) > 0
-        edges = np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2)
-        kept = b" ".join(w for w, g in zip(own, gone, strict=True) if not g)
-        rows.append((place, len(own), int(gone.sum()), [{"start": a, "end": b} for a, b in edges.tolist()],
+    for place, own, start, end in zip(texts["place"], words, ends, ends[1:], strict=False):
+        lost = gone[start:end]
+        edges = np.flatnonzero(np.diff(lost, prepend=False, append=False)).reshape(-1, 2)
+        kept = b" ".join(compress(own, ~lost) if edges.size else own)
+        rows.append((place, len(own), int(lost.sum()), [{"start": a, "end": b} for a, b in edges.tolist()],
                      kept.decode("utf-8", "surrogatepass")))
     return pd.DataFrame(rows, columns=["place", "n_words", "n_removed", "removed", "kept_text"])
 
@@ -168,12 +185,13 @@ def without_repeated_words(docs: DataFrame) -> DataFrame:
     # Neighbours in order share a group, so a batch of texts usually fills one group's counters.
     texts = bucketize(placed, F.col("place"), "group", quantile_cuts(placed, "place", math.ceil(size / GROUP_BYTES)))
     sketches = map_texts(texts, partial(_sketch_texts, sketch=sketch), "group int, block int, counters binary")
-    merged = stored(sketches.groupBy("block").applyInPandas(_merge_block, "group int, block int, counters binary"), "merged-sketches")
+    merged = stored(sketches.groupBy("block").applyInPandas(
+        partial(_merge_block, sketch=sketch), "group int, block int, counters binary"), "merged-sketches")
     by_group = texts.groupBy("group")
     candidates = by_group.cogroup(merged.groupBy("group")).applyInPandas(
-        partial(_candidates, sketch=sketch), "high long, low long, place long, start int, group int")
-    first = candidates.groupBy("high", "low").agg(F.min(F.struct("place", "start", "group")).alias("first"))
-    firsts = first.groupBy("first.group", "first.place").agg(F.collect_list("first.start").alias("firsts"))
+        partial(_keyed_candidates, sketch=sketch), "high long, low long, at long")
+    first = candidates.groupBy("high", "low").agg(F.min("at").alias("at"))
+    firsts = first.groupBy(F.shiftright("at", WORD_BITS).cast("int").alias("group")).agg(F.collect_list("at").alias("firsts"))
     notes = merged.unionByName(firsts, allowMissingColumns=True)
     return by_group.cogroup(notes.groupBy("group")).applyInPandas(
         partial(_without_repeats, sketch=sketch),

@@ -66,11 +66,11 @@ def test_repeated_words_match_brute_force(docs, rows, monkeypatch, group_bytes,
     assert len(got) == len(rows) and all(sum(s["end"] - s["start"] for s in r["removed"]) == r["n_removed"] for r in got)
 
 
-def test_rows_of_one_document_do_not_remove_each_other(spark):
+def test_rows_of_one_document_follow_each_other(spark):
     text = " ".join(f"w{i}" for i in range(30))
     got = word_repeats.without_repeated_words(spark.createDataFrame(
-        [(7, text), (7, text), (None, text)], "doc_id long, text string")).collect()
-    assert sorted((r["doc_id"] or 0, r["n_removed"]) for r in got) == [(0, 0), (7, 30), (7, 30)]
+        [(7, text), (7, text), (7, "a " + text), (None, text[4:])], "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["n_removed"]) for r in got) == [(0, 0), (7, 28), (7, 30), (7, 30)]
 
 
 def test_term_matrix_holds_every_word_count(docs, rows):
