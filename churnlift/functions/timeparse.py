@@ -67,13 +67,14 @@ def parse_time_text_ok(value: str) -> bool:
     return len(value) == 19
 
 
-def days_before(ts: str | Column, cutoff: str) -> Column:
-    """Whole 24-hour periods from ``ts`` to ``cutoff``, truncated toward zero.
+def days_before(ts: str | Column, cutoff: str | Column) -> Column:
+    """Whole 24-hour periods from ``ts`` to ``cutoff`` (text or a zone-less time column),
+    truncated toward zero.
 
     Negative for times after the cutoff. Computed on the zone-less interval
     ``cutoff - ts``, so daylight-saving rules never shift a day.
     """
-    return F.extract(F.lit("DAY"), ntz_literal(cutoff) - _col(ts)).cast("bigint")
+    return F.extract(F.lit("DAY"), (ntz_literal(cutoff) if isinstance(cutoff, str) else cutoff) - _col(ts)).cast("bigint")
 
 
 def ntz_seconds(ts: str | Column) -> Column:

@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlift.constants import BRIEF_CODES, DEFAULT_CUTOFF
-from churnlift.operators import cleaning, features
+from churnlift.operators import cleaning, feature_history, features
 from churnlift.plans.datasets import load_dataset
 from churnlift.session import fresh_path
 from churnlift.sources.tables import read_table
 
+# The year that the feature history looks at, and its monthly cutoffs.
+HISTORY_START, HISTORY_END = "2024-07-16 00:00:00", "2025-07-15 23:59:59"
+MONTHLY_CUTOFFS = [f"{year}-{month:02d}-16 00:00:00" for year, months in ((2024, range(8, 13)), (2025, range(1, 8))) for month in months]
+
 
 def _write_and_reread(spark: SparkSession, df: DataFrame, out: str | None, kind: str,
                       partition_by: list[str] | None = None) -> DataFrame:
@@ -131,3 +135,19 @@ def outreach_balance_audit(spark: SparkSession, folder: str, cutoff: str = DEFAU
 def claims_code_repair(spark: SparkSession, folder: str) -> DataFrame:
     """Clean claims with differently spelled diagnosis codes brought to one spelling."""
     return cleaning.repair_codes(cleaning.clean_claims(read_table(spark, folder, "claims")))
+
+
+def feature_history_by_cutoff(spark: SparkSession, folder: str, since: str = HISTORY_START,
+                              cutoffs: list[str] | None = None) -> DataFrame:
+    """Every member's features as they stood at each of twelve monthly cutoffs, to train
+    and back-test on more than one date without looking ahead."""
+    ds = load_dataset(spark, folder)
+    return feature_history.feature_history(ds.labels, ds.claims, ds.web, ds.app, since, cutoffs or MONTHLY_CUTOFFS)
+
+
+def app_activity_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per member, the longest run of days with app use, the longest pause and the
+    current silence: members fall quiet before they leave."""
+    window = cleaning.Window(HISTORY_START, HISTORY_END)
+    sessions = cleaning.clean_table(read_table(spark, folder, "app_usage"), "app_usage", window)
+    return feature_history.activity_streaks(sessions, HISTORY_END[:10])
