@@ -1,4 +1,4 @@
-"""Listing folders and writing single small files on the cluster's storage."""
+"""Listing folders, writing single small files and removing work tables on the cluster's storage."""
 
 from __future__ import annotations
 
@@ -27,3 +27,9 @@ def write_line(spark: SparkSession, path: str, line: str) -> None:
         stream.write(bytearray(line + "\n", "utf-8"))
     finally:
         stream.close()
+
+
+def remove_work_table(spark: SparkSession, path: str) -> None:
+    """Delete a table that the caller itself wrote to a fresh path of the shared work folder."""
+    fs, target = _on_storage(spark, path)
+    fs.delete(target, True)
