@@ -3,13 +3,17 @@ the cluster's shared folder, and bounded Arrow batches."""
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlift.session import fresh_path, shared_dir
+from churnlift.sources.files import remove_work_table
 
 # The ASCII whitespace that separates words: space and \x09 to \x0D.
 ASCII_SPACE = " \t\n\x0b\x0c\r"
@@ -31,12 +35,35 @@ def text_or_empty(col: str = "text") -> Column:
     return F.coalesce(F.col(col), F.lit(""))
 
 
-def stored(df: DataFrame, kind: str) -> DataFrame:
+# The work tables that go at the end of the innermost ``temporary_tables`` block.
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the work tables written inside the block when it ends, but for those stored
+    to ``keep``. Frames that still read them must not be used any more."""
+    written: list[str] = []
+    outer = _temporary.set(written)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for path in written:
+            remove_work_table(spark, path)
+        # Spark drops the shuffle files of plans that nothing refers to any more.
+        gc.collect()
+        spark._jvm.System.gc()
+
+
+def stored(df: DataFrame, kind: str, keep: bool = False) -> DataFrame:
     """Write ``df`` once to the shared work folder and read it back: later steps
     start from the files, not from the plan behind them, also after the loss of
     an executor."""
     spark = df.sparkSession
     path = fresh_path(spark, kind)
+    if _temporary.get() is not None and not keep:
+        _temporary.get().append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

@@ -32,7 +32,7 @@ from functools import cache, partial
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlift.llm.common import if_few, map_texts, stored, table
@@ -51,6 +51,9 @@ EMPTY_COST = 20_000
 # gives the same pairs; with more, fewer of them are made twice.
 EARLIER_KEYS = 8
 
+# The most 64-bit numbers in a set's parities, which rule distant pairs out inside a join.
+PARITY_WORDS = 64
+
 # Kinds of index keys. Two sets that lack one element each differ in two and never link.
 SEGMENT, WHOLE, DELETION = 0, 1, 2
 
@@ -181,18 +184,32 @@ def sketch_difference(a: bytes, b: bytes) -> int:
     return int(np.bitwise_count(x ^ y).sum())
 
 
+def _parity(shingles: np.ndarray, words: int) -> np.ndarray:
+    """``words`` numbers of 64 bits, each bit the parity of the elements that fall on it."""
+    bits = np.bincount((shingles & np.uint64(64 * words - 1)).astype(np.int64), minlength=64 * words) & 1
+    return np.packbits(bits).view(np.int64)
+
+
+def parity_words(size: int) -> int:
+    """Some two bits for each element of a set, but no more than PARITY_WORDS numbers."""
+    return min(PARITY_WORDS, 1 << (2 * size // 64).bit_length())
+
+
 def _set_of_texts(batches: Iterator[pd.DataFrame], shingle_words: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
         sets = [s for s in (shingle_set(text, shingle_words) for text in batch["text"]) if s.size]
         yield pd.DataFrame({"node": [_node(s) for s in sets], "size": [s.size for s in sets],
-                            "sketch": [_sketch(s) for s in sets], "shingles": [s.view(np.int64) for s in sets]})
+                            "sketch": [_sketch(s) for s in sets], "shingles": [s.view(np.int64) for s in sets],
+                            "parity": [_parity(s, parity_words(s.size)) for s in sets],
+                            "half": [_parity(s, max(1, parity_words(s.size) // 2)) for s in sets]})
 
 
 def _sets_of(nodes: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
     """The full sets of ``nodes`` (each with a ``doc_id`` that has it), with sketches."""
     texts = docs.select("doc_id", "text").join(if_few(nodes.select("doc_id")), "doc_id").select("text")
     return stored(map_texts(texts, partial(_set_of_texts, shingle_words=shingle_words),
-                            "node long, size long, sketch binary, shingles array<long>"), "candidate-sets")
+                            "node long, size long, sketch binary, shingles array<long>, "
+                            "parity array<long>, half array<long>"), "candidate-sets")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -253,6 +270,18 @@ def _nearest_centres(matched: DataFrame) -> DataFrame:
     return shared.groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a")).select("a", "b")
 
 
+def _least_difference(a: str, b: str) -> Column:
+    """A number of elements that the sets of two joined rows differ in at least: the bits
+    in which their parities do. The sizes of linked sets differ by less than twice, so
+    their parities are as long or one is half as long as the other."""
+    def apart(x: str, y: str) -> Column:
+        return F.aggregate(F.zip_with(x, y, lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda n, bits: n + bits)
+
+    longer = F.size(f"{a}.parity") - F.size(f"{b}.parity")
+    return (F.when(longer == 0, apart(f"{a}.parity", f"{b}.parity")).when(longer > 0, apart(f"{a}.half", f"{b}.parity"))
+            .otherwise(apart(f"{a}.parity", f"{b}.half")))
+
+
 def _pairs_apart(groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes in different components that share a rare shingle.
 
@@ -261,6 +290,9 @@ def _pairs_apart(groups: DataFrame, percent: int) -> DataFrame:
     intersection; pairs that cannot reach the similarity are never made. Nor is a
     pair made at a shingle just before which the sets share another one: it is made
     there. So long texts with much in common do not meet at each of their shingles.
+    Last, the parities of two sets tell how much they differ at least. Versions of one
+    text that lie below the limit, whose number of pairs would grow with the square of
+    the group, are ruled out by it before the join returns them.
     """
     before = Window.partitionBy("node").orderBy("at").rowsBetween(-EARLIER_KEYS, -1)
     groups = groups.withColumn("earlier", F.collect_list("key").over(before))
@@ -269,7 +301,8 @@ def _pairs_apart(groups: DataFrame, percent: int) -> DataFrame:
     reachable = 100 * most >= percent * (F.col("a.size") + F.col("b.size") - most)
     return (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.node") < F.col("b.node"))
                    & (F.col("a.component") != F.col("b.component")) & reachable
-                   & ~F.arrays_overlap("a.earlier", "b.earlier"))
+                   & ~F.arrays_overlap("a.earlier", "b.earlier")
+                   & ((100 + percent) * _least_difference("a", "b") <= (100 - percent) * (F.col("a.size") + F.col("b.size"))))
             .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
 
 
@@ -295,7 +328,8 @@ def similar_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: i
     centres = repeated.groupBy("key").agg(F.min("node").alias("a")).join(repeated, "key").where("a != node")
     links = stored(links.unionByName(_linked(_nearest_centres(centres.select("a", F.col("node").alias("b"))), sets, percent)), "links")
     labels = connected_components(links)
-    pairs = stored(_pairs_apart(_apart(repeated.drop("component"), labels), percent), "pairs-apart")
+    apart = _apart(repeated.drop("component"), labels).join(sets.select("node", "parity", "half"), "node")
+    pairs = stored(_pairs_apart(apart, percent), "pairs-apart")
     labels = connected_components(links.unionByName(_linked(pairs, sets, percent)))
     named = nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
