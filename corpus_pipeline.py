@@ -12,10 +12,14 @@ a ``doc_id`` are kept or dropped together. Extra columns are carried along.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnlift.llm.bin_packing import pack_documents
-from churnlift.llm.common import if_few, stored, table
+from churnlift.llm.common import if_few, stored, table, temporary_tables
 from churnlift.llm.exact_dedup import deduplicate
 from churnlift.llm.ngram_join import similar_sets
 from churnlift.llm.quality_outliers import judge_quality
@@ -26,29 +30,32 @@ NEAR_WORDS = 5
 NEAR_PERCENT = 80
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` but for the rows whose ``doc_id`` is in ``dropped``."""
-    return docs.join(if_few(stored(dropped.select("doc_id"), "dropped")), "doc_id", "left_anti").select(*docs.columns)
+def _without(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], dropped: str) -> DataFrame:
+    """``docs`` but for the rows whose ``doc_id`` has a row in ``judge(docs)`` that meets
+    the condition ``dropped``. All other tables that the judgement needed are removed."""
+    with temporary_tables(docs.sparkSession):
+        ids = stored(judge(docs).where(dropped).select("doc_id"), "dropped", keep=True)
+    return docs.join(if_few(ids), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules or lie far outside their source."""
-    return _without(docs, judge_quality(docs).where("not kept"))
+    return _without(docs, judge_quality, "not kept")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return _without(docs, deduplicate(docs).where("not kept"))
+    return _without(docs, deduplicate, "not kept")
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
-    return _without(docs, similar_sets(docs, NEAR_WORDS, NEAR_PERCENT).where("doc_id != component_id"))
+    return _without(docs, partial(similar_sets, shingle_words=NEAR_WORDS, percent=NEAR_PERCENT), "doc_id != component_id")
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and thin out documents to the sources' target weights, in random order."""
-    return mix_sources(docs).select(*docs.columns)
+    return mix_sources(docs).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
