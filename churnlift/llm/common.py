@@ -35,21 +35,25 @@ def text_or_empty(col: str = "text") -> Column:
     return F.coalesce(F.col(col), F.lit(""))
 
 
-# The work tables that go at the end of the innermost ``temporary_tables`` block.
-_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+# Paths written in the innermost ``temporary_tables`` block: those that go at its end, and
+# those that outlive it.
+_written: ContextVar[tuple[list[str], list[str]] | None] = ContextVar("written", default=None)
 
 
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """Remove the work tables written inside the block when it ends, but for those stored
-    to ``keep``. Frames that still read them must not be used any more."""
-    written: list[str] = []
-    outer = _temporary.set(written)
+    """Remove the work tables written inside the block when it ends. Those stored to
+    ``keep`` stay until the block around it ends, if there is one. Frames that still read
+    removed tables must not be used any more."""
+    outer, (temporary, kept) = _written.get(), ([], [])
+    token = _written.set((temporary, kept))
     try:
         yield
     finally:
-        _temporary.reset(outer)
-        for path in written:
+        _written.reset(token)
+        if outer is not None:
+            outer[0].extend(kept)
+        for path in temporary:
             remove_work_table(spark, path)
         # Spark drops the shuffle files of plans that nothing refers to any more.
         gc.collect()
@@ -62,8 +66,8 @@ def stored(df: DataFrame, kind: str, keep: bool = False) -> DataFrame:
     an executor."""
     spark = df.sparkSession
     path = fresh_path(spark, kind)
-    if _temporary.get() is not None and not keep:
-        _temporary.get().append(path)
+    if _written.get() is not None:
+        _written.get()[keep].append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

@@ -35,7 +35,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnlift.llm.common import if_few, map_texts, stored, table
+from churnlift.llm.common import if_few, map_texts, stored, table, temporary_tables
 from churnlift.llm.components import connected_components
 
 SHINGLE_WORDS = 4
@@ -306,18 +306,28 @@ def _pairs_apart(groups: DataFrame, percent: int) -> DataFrame:
             .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
 
 
-def similar_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """One row per document: ``n_shingles`` and ``component_id``, the smallest
-    ``doc_id`` that links reach from it. Sets of shingles of ``shingle_words`` words
-    link from a Jaccard similarity of ``percent`` on."""
+def _matched_sets(docs: DataFrame, shingle_words: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Per document its number of shingles and node, per node its first document, and
+    the nodes ``a`` and ``b`` that share an index ``key``, ``a`` being the key's centre."""
     indexed = stored(map_texts(docs.select("doc_id", "text"), partial(_index_texts, shingle_words=shingle_words, percent=percent),
                                "n_shingles long, node long, keys array<long>, kinds array<byte>, doc_id long"), "set-index")
-    nodes = stored(indexed.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "set-nodes")
+    named = stored(indexed.select("doc_id", "n_shingles", "node"), "set-names", keep=True)
+    nodes = stored(named.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "set-nodes", keep=True)
     rows = indexed.select("node", F.inline(F.arrays_zip(F.col("keys").alias("key"), F.col("kinds").alias("kind"))).alias("key", "kind"))
     in_order = Window.partitionBy("key").orderBy("kind", "node")
     matched = stored(rows.withColumn("centre", F.first(F.struct("kind", "node")).over(in_order))
                      .where("node != centre.node").where(f"kind = {SEGMENT} or centre.kind = {WHOLE}")
-                     .select("key", F.col("centre.node").alias("a"), F.col("node").alias("b")).distinct(), "matched-sets")
+                     .select("key", F.col("centre.node").alias("a"), F.col("node").alias("b")).distinct(), "matched-sets", keep=True)
+    return named, nodes, matched
+
+
+def similar_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+    """One row per document: ``n_shingles`` and ``component_id``, the smallest
+    ``doc_id`` that links reach from it. Sets of shingles of ``shingle_words`` words
+    link from a Jaccard similarity of ``percent`` on."""
+    # The index is by far the largest table; it goes before the candidates are compared.
+    with temporary_tables(docs.sparkSession):
+        documents, nodes, matched = _matched_sets(docs, shingle_words, percent)
     members = matched.select("key", F.explode(F.array("a", "b")).alias("node")).distinct()
     sets = _sets_of(stored(members.select("node").distinct().join(nodes, "node"), "matched-nodes"), docs, shingle_words)
     links = stored(_linked(_nearest_centres(matched), sets, percent), "links")
@@ -334,7 +344,7 @@ def similar_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: i
     named = nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     classes = named.join(smallest, "component").select("node", "component_id")
-    return indexed.select("doc_id", "n_shingles", "node").join(classes, "node", "left").select(
+    return documents.join(classes, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
