@@ -237,7 +237,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _apart(groups: DataFrame, labels: DataFrame) -> DataFrame:
     """The groups (``key``, ``node``) whose nodes are not all connected, with each
     node's ``component``."""
-    labelled = groups.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = groups.join(if_few(labels), "node", "left").withColumn("component", F.coalesce("component", "node"))
     spread = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     return labelled.join(spread.select("key"), "key", "left_semi").select(*groups.columns, "component")
 
@@ -308,7 +308,8 @@ def _pairs_apart(groups: DataFrame, percent: int) -> DataFrame:
 
 def _matched_sets(docs: DataFrame, shingle_words: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Per document its number of shingles and node, per node its first document, and
-    the nodes ``a`` and ``b`` that share an index ``key``, ``a`` being the key's centre."""
+    the nodes ``a`` and ``b`` that share an index ``key``, ``a`` being the key's centre,
+    and whether the key is that of a ``segment``."""
     indexed = stored(map_texts(docs.select("doc_id", "text"), partial(_index_texts, shingle_words=shingle_words, percent=percent),
                                "n_shingles long, node long, keys array<long>, kinds array<byte>, doc_id long"), "set-index")
     named = stored(indexed.select("doc_id", "n_shingles", "node"), "set-names", keep=True)
@@ -317,7 +318,8 @@ def _matched_sets(docs: DataFrame, shingle_words: int, percent: int) -> tuple[Da
     in_order = Window.partitionBy("key").orderBy("kind", "node")
     matched = stored(rows.withColumn("centre", F.first(F.struct("kind", "node")).over(in_order))
                      .where("node != centre.node").where(f"kind = {SEGMENT} or centre.kind = {WHOLE}")
-                     .select("key", F.col("centre.node").alias("a"), F.col("node").alias("b")).distinct(), "matched-sets", keep=True)
+                     .select("key", (F.col("kind") == SEGMENT).alias("segment"), F.col("centre.node").alias("a"), F.col("node").alias("b"))
+                     .distinct(), "matched-sets", keep=True)
     return named, nodes, matched
 
 
@@ -328,8 +330,13 @@ def similar_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: i
     # The index is by far the largest table; it goes before the candidates are compared.
     with temporary_tables(docs.sparkSession):
         documents, nodes, matched = _matched_sets(docs, shingle_words, percent)
-    members = matched.select("key", F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = _sets_of(stored(members.select("node").distinct().join(nodes, "node"), "matched-nodes"), docs, shingle_words)
+    members = matched.select("key", "segment", F.explode(F.array("a", "b")).alias("node")).distinct()
+    # Linked sets agree on one segment more than may be spare, and leave out fewer empty
+    # ones than that, so they share two keys at least.
+    possible = members.groupBy("node").agg(F.count("*").alias("n"), F.min("segment").alias("segment")).where("n > 1 or not segment")
+    possible = stored(possible.select("node").join(nodes, "node"), "matched-nodes")
+    members = members.select("key", "node").join(if_few(possible.select("node")), "node", "left_semi")
+    sets = _sets_of(possible, docs, shingle_words)
     links = stored(_linked(_nearest_centres(matched), sets, percent), "links")
     labels = connected_components(links)
     left = stored(_apart(members, labels).select("node").distinct(), "nodes-apart")

@@ -1,12 +1,12 @@
 """Personal data in texts: fixed patterns, and identifiers learnt from context.
 
 Fixed patterns find e-mail addresses, IP addresses, payment cards and telephone
-numbers. They are the seeds of a bootstrap: the word before a seed is a lexical
-pattern ("phone:", "fax"), and every number that follows the same word is another
-instance of it. Patterns and instances form a graph. In each round a pattern's
-confidence is the mean score of its distinct instances, and a number that is no
-seed scores the mean confidence of its patterns. Numbers behind patterns of high
-confidence and support are reported as well, in whatever way they are written.
+numbers. They are the seeds of a bootstrap over the graph of words and the identifiers
+that follow them. In each round, a word becomes a pattern of a kind ("phone:", "fax") if
+most of the distinct identifiers behind it are known to be of that kind, from seeds or
+from other patterns; never from its own finds. Whatever else follows a pattern and could
+be of its kind is then known as well, in whatever way it is written, and may make further
+words patterns in the next round.
 
 Everything is DataFrame functions. The graph has one edge per distinct word, kind
 and number, counted before any join, so a frequent word is no hot key.
@@ -20,10 +20,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlift.llm.common import stored, table, text_or_empty
+from churnlift.llm.common import if_few, stored, table, text_or_empty
 
 ROUNDS = 3
 MIN_CONFIDENCE = 0.8
@@ -39,6 +39,16 @@ KINDS = {
 }
 # A number in any writing: at least six digits with usual separators.
 NUMBER = r"(?<![A-Za-z0-9])[+(]?[0-9](?:[\x20()./-]{0,2}[0-9]){5,}+(?![A-Za-z0-9])"
+# An address in words, such as "ann at example dot org".
+SPELLED = (r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?:\x20|\x20?[(\[])at(?:\x20|[)\]]\x20?)[A-Za-z0-9-]++"
+           r"(?:(?:\x20|\x20?[(\[])dot(?:\x20|[)\]]\x20?)[A-Za-z0-9-]++)++")
+# What an identifier found by its context must look like.
+SHAPES = {
+    "email": r"^[^@]*[a-z][^@]*$",
+    "ip": r"^[0-9]{1,3}(?:[^0-9a-z]+[0-9]{1,3}){3}$",
+    "card": r"^(?:[^0-9a-z]*[0-9]){14,19}$",
+    "phone": r"^(?:[^0-9a-z]*[0-9]){7,15}$",
+}
 CONTEXT = r"([^\x20\x09-\x0D0-9]{2,30})[\x20\x09-\x0D]*$"
 
 
@@ -101,14 +111,15 @@ _NO_SPANS = "cast(array() as array<struct<start:int,end:int,value:string,before:
 
 
 def base_spans(docs: DataFrame) -> DataFrame:
-    """doc_id, an array of spans for each kind, and ``numbers`` outside of them."""
+    """doc_id, an array of spans for each kind, and ``others`` that may be identifiers."""
     text = text_or_empty()
     rows = docs.select("doc_id", text.alias("text"), text.contains("@").alias("has_at"),
                        text.rlike("[0-9]").alias("has_digit"))
     found = {kind: F.when(F.col("has_at" if kind == "email" else "has_digit"), _matches(F.col("text"), pattern))
              .otherwise(F.expr(_NO_SPANS)) for kind, pattern in {**KINDS, "numbers": NUMBER}.items()}
-    found = rows.select("doc_id", *[spans.alias(kind) for kind, spans in found.items()])
-    return found.select("doc_id", "numbers", *[F.filter(kind, _is_valid(kind)).alias(kind) for kind in KINDS])
+    spelled = F.when(F.col("text").rlike(r"[\x20(\[]dot[\x20)\]]"), _matches(F.col("text"), SPELLED)).otherwise(F.expr(_NO_SPANS))
+    found = rows.select("doc_id", spelled.alias("spelled"), *[spans.alias(kind) for kind, spans in found.items()])
+    return found.select("doc_id", F.concat("numbers", "spelled").alias("others"), *[F.filter(kind, _is_valid(kind)).alias(kind) for kind in KINDS])
 
 
 def _context(before: Column) -> Column:
@@ -116,32 +127,40 @@ def _context(before: Column) -> Column:
 
 
 def _instances(spans: DataFrame) -> DataFrame:
-    """Seeds with their kind, and other numbers with a null kind, each with the
-    word before it."""
+    """Seeds with their kind, and other possible identifiers with a null kind, each with
+    the word before it."""
     seeds = F.flatten(F.array(*[F.transform(kind, _named(kind)) for kind in KINDS]))
     known = spans.withColumn("seeds", seeds)
-    free = F.filter("numbers", lambda m: ~F.exists("seeds", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"])))
+    free = F.filter("others", lambda m: ~F.exists("seeds", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"])))
     rows = known.select("doc_id", F.inline(F.concat("seeds", F.transform(free, _named(None)))))
     return rows.select("doc_id", "kind", "start", "end", F.lower("value").alias("value"),
                        _context(F.col("before")).alias("context")).where("context != ''")
 
 
+def _fits(value: str, kind: str) -> Column:
+    """Whether an identifier could be of a kind."""
+    fits = F.lit(False)
+    for name, shape in SHAPES.items():
+        fits = F.when(F.col(kind) == name, F.col(value).rlike(shape)).otherwise(fits)
+    return fits
+
+
 def confident_contexts(instances: DataFrame) -> DataFrame:
-    """Context words with the kind they announce, after scoring the graph."""
+    """Context words with the kind they announce, after the last round."""
     edges = stored(instances.groupBy("context", "value").agg(F.max("kind").alias("seed_kind")), "context-edges")
-    kinds = edges.where("seed_kind is not null").groupBy("context", F.col("seed_kind").alias("kind")).agg(F.count("*").alias("seeds"))
-    strongest = Window.partitionBy("context").orderBy(F.desc("seeds"), "kind")
-    patterns = kinds.withColumn("nth", F.row_number().over(strongest)).where(f"nth = 1 and seeds >= {MIN_SEEDS}").drop("nth")
-    graph = stored(edges.join(patterns, "context"), "context-graph")
-    is_seed = (F.col("seed_kind") == F.col("kind")).cast("double")
-    scores = graph.groupBy("context").agg(F.avg(F.coalesce(is_seed, F.lit(0.0))).alias("confidence"))
+    seeds = edges.where("seed_kind is not null").select("value", F.col("seed_kind").alias("kind")).distinct()
+    sizes = edges.groupBy("context").agg(F.count("*").alias("size"))
+    known = seeds
     for _ in range(ROUNDS):
-        scored = graph.join(scores, "context")
-        values = scored.where("seed_kind is null").groupBy("value", "kind").agg(F.avg("confidence").alias("belief"))
-        score = F.coalesce(is_seed, F.col("belief"), F.lit(0.0))
-        scores = stored(graph.join(values, ["value", "kind"], "left").groupBy("context").agg(F.avg(score).alias("confidence")),
-                        "context-scores")
-    return scores.where(f"confidence >= {MIN_CONFIDENCE}").join(patterns.select("context", "kind"), "context")
+        # A word that is no pattern yet has given nothing to what is known.
+        support = edges.join(known, "value").groupBy("context", "kind").agg(F.count("*").alias("support"))
+        best = support.groupBy("context").agg(F.max(F.struct("support", "kind")).alias("best"))
+        patterns = stored(best.join(sizes, "context").where(
+            (F.col("best.support") >= MIN_SEEDS) & (F.col("best.support") >= MIN_CONFIDENCE * F.col("size"))).select("context", "best.kind"),
+            "context-patterns")
+        finds = edges.where("seed_kind is null").join(if_few(patterns), "context").where(_fits("value", "kind")).select("value", "kind")
+        known = stored(seeds.unionByName(finds).distinct(), "known-identifiers")
+    return patterns
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -150,7 +169,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     numbered = stored(base_spans(docs).withColumn("row_no", F.monotonically_increasing_id()), "personal-spans")
     instances = stored(_instances(numbered.drop("doc_id").withColumnRenamed("row_no", "doc_id"))
                        .withColumnRenamed("doc_id", "row_no"), "number-contexts")
-    learnt = (instances.where("kind is null").drop("kind").join(confident_contexts(instances), "context")
+    learnt = (instances.where("kind is null").drop("kind").join(if_few(confident_contexts(instances)), "context").where(_fits("value", "kind"))
               .groupBy("row_no").agg(F.collect_list(F.struct("start", "end", "kind")).alias("learnt")))
     joined = numbered.join(learnt, "row_no", "left")
     return joined.select("doc_id", *KINDS, F.coalesce("learnt", F.expr("cast(array() as array<struct<start:int,end:int,kind:string>>)")).alias("learnt"))

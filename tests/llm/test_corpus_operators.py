@@ -191,6 +191,28 @@ def test_numbers_behind_telling_words_are_found(spark):
     assert [(s["start"], s["end"]) for s in got[42]["email"]] == [(5, 22)] and [s["value"] for s in got[42]["ip"]] == ["10.0.0.25"]
 
 
+def _learnt(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {texts[i][s["start"]:s["end"]]: s["kind"] for i, r in _by_id(personal_data.find_personal_data(docs)).items() for s in r["learnt"]}
+
+
+def test_words_before_mixed_numbers_tell_nothing(spark):
+    texts = [f"ref +1 555 010 {2000 + i}" for i in range(40)] + [f"ref {7_000_000 + i}" for i in range(60)]
+    assert _learnt(spark, texts) == {}
+
+
+def test_words_before_addresses_never_label_plain_numbers(spark):
+    texts = [f"contact u{i}@example.org" for i in range(40)] + ["contact 7000000", "contact ann at example dot org", "look at item dot com"]
+    assert _learnt(spark, texts) == {"ann at example dot org": "email"}
+
+
+def test_finds_reveal_further_words_and_those_further_finds(spark):
+    # "ring" stands before no seed, only before numbers that "hotline" reveals.
+    texts = [f"hotline +1 555 010 {2000 + i}" for i in range(40)] + [f"hotline 555-20{i:02d}" for i in range(6)]
+    texts += [f"ring 555-20{i:02d}" for i in range(6)] + ["ring 555-7777", "item 555-8888"]
+    assert _learnt(spark, texts) == {**{f"555-20{i:02d}": "phone" for i in range(6)}, "555-7777": "phone"}
+
+
 def test_archives_return_what_was_written(spark):
     pages = [(1, "http://a.test/é x", "p" * 200), (2, None, "p" * 200), (3, "u", None), (4, "u", "ab"), (5, "u", "ab"),
              (6, "u", "é\r\n\r\nWARC/1.1\r\n" * 200_000)]
