@@ -6,6 +6,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnlift.plans import audit_jobs, feature_jobs, ranking_jobs
 
@@ -37,13 +38,22 @@ def test_feature_scans_are_pruned(spark, capsys):
     assert all("description" not in s and "url" not in s and "event_type" not in s for s in schemas)
 
 
-@pytest.mark.parametrize("job", [ranking_jobs.prioritization_list, ranking_jobs.sort_events],
-                         ids=lambda j: j.__name__)
-def test_numbering_window_is_partitioned(spark, capsys, job):
-    plan = _plan(job(spark, os.path.join(data_root(), "sf0.001")), capsys)
+def test_numbering_window_is_partitioned(spark, capsys):
+    plan = _plan(ranking_jobs.prioritization_list(spark, os.path.join(data_root(), "sf0.001")), capsys)
     numbering = [line for line in plan.splitlines() if "row_number()" in line and "windowspecdefinition" in line]
     assert numbering
     # Every numbering window is partitioned by a range of the order key.
     assert all("_rng" in line.split("AS _we")[1] for line in numbering)
     singles = [i for i, line in enumerate(plan.splitlines()) if "Arguments: SinglePartition" in line]
     assert len(singles) <= 1
+
+
+def test_no_task_holds_all_sessions(spark):
+    # Small ranges would otherwise be put together again.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sessions = ranking_jobs.sort_events(spark, os.path.join(data_root(), "sf0.01"))
+        sizes = [r["n"] for r in sessions.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(sizes) > 1 and max(sizes) < 0.7 * sum(sizes)
