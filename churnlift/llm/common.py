@@ -87,8 +87,8 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def map_texts(df: DataFrame, fn: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
-              schema: str) -> DataFrame:
+              schema: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """``df.mapInPandas`` with batches bounded in bytes as well as in rows."""
     conf = df.sparkSession.conf
-    conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(batch_bytes))
     return df.mapInPandas(fn, schema)

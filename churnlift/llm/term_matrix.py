@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 from churnlift.llm.common import map_texts, stored
 
+# Text in one shard. Larger shards look fewer words up in the dictionary.
+SHARD_BYTES = 16 << 20
 # monotonically_increasing_id counts the rows of a partition in its lower bits.
 ROW_BITS = 33
 
@@ -66,7 +68,7 @@ def document_term_matrix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     versions = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("version"), "text")
     shards = stored(map_texts(versions, _count_words, "shard long, doc_ids array<long>, versions array<long>, row_starts array<int>, "
-                              "terms array<int>, counts array<int>, words array<string>"), "word-counts")
+                              "terms array<int>, counts array<int>, words array<string>", SHARD_BYTES), "word-counts")
     dictionary = word_numbers(shards.select(F.explode("words").alias("word")))
     numbers = (shards.select("shard", F.posexplode("words").alias("at", "word")).join(dictionary, "word")
                .groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("at", "term"))).alias("numbers")))
