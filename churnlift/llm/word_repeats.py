@@ -35,7 +35,7 @@ from churnlift.operators.ordering import bucketize, quantile_cuts
 
 WINDOW = 20
 # Text of the documents that are handled together in the second pass.
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 4 << 20
 # Rows of counters in the sketch, and windows for each block of a row.
 SKETCH_ROWS = 2
 BLOCK_WINDOWS = 4 << 20
