@@ -114,6 +114,32 @@ def running_totals(
     return out.drop("_rng", *[f"_off_{v}" for v in value_cols])
 
 
+def max_before(
+    df: DataFrame,
+    order_col: str,
+    value_cols: list[str],
+    partition_cols: tuple[str, ...] | list[str] = (),
+    cuts: list[float] | tuple[float, ...] = (),
+    prefix: str = "before_",
+) -> DataFrame:
+    """Add ``before_<v>`` for every ``v`` in ``value_cols``: the greatest ``v`` among the
+    rows of the same partition that come before this one by ``order_col``, null if none.
+
+    Values may be structs; one that begins with ``order_col`` thus brings along the last row
+    that has a value. Rows must be unique in ``(partition_cols, order_col)``. ``cuts`` are the
+    boundaries of the ranges that tasks work on; partition values must be few.
+    """
+    part = list(partition_cols)
+    b = bucketize(df, F.col(order_col), "_rng", list(cuts))
+    tops = b.groupBy(*part, "_rng").agg(*[F.max(v).alias(f"_top_{v}") for v in value_cols])
+    earlier = Window.partitionBy(*part).orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
+    carried = tops.select(*part, "_rng", *[F.max(f"_top_{v}").over(earlier).alias(f"_top_{v}") for v in value_cols])
+    within = Window.partitionBy(*part, "_rng").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    joined = b.join(F.broadcast(carried), [*part, "_rng"])
+    return joined.withColumns({f"{prefix}{v}": F.greatest(F.max(v).over(within), F.col(f"_top_{v}")) for v in value_cols}).drop(
+        "_rng", *[f"_top_{v}" for v in value_cols])
+
+
 def rank_rows(
     df: DataFrame,
     order_col: str,
