@@ -13,7 +13,8 @@ from churnlift.operators import audits, cleaning
 from churnlift.operators.cleaning import Window
 from churnlift.plans.datasets import load_dataset, load_report, warn_dropped
 from churnlift.session import fresh_path
-from churnlift.sources.tables import read_table
+from churnlift.sources.csv import column_types, read_csv_strings
+from churnlift.sources.tables import find_tables, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -159,3 +160,15 @@ def time_window_filter(spark: SparkSession, folder: str, window: Window = AUDIT_
         parts.append(events.select(F.lit(t).alias("source"), "member_id", F.col(time_col).alias("event_time")))
     return _union(parts)
 
+
+def csv_column_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each column of the CSV files in ``folder`` that no cleaner knows, with the type its
+    values have, its rows and its nulls. Such files are loaded as they are, with a warning."""
+    found = []
+    for name in find_tables(spark, folder, "csv"):
+        if name in cleaning.RULES:
+            continue
+        log.warning("%s: table %s has no cleaning rules and loads as it is", folder, name)
+        types = column_types(read_csv_strings(spark, table_path(folder, name, "csv")))
+        found += [(name, column, i, kind.upper(), rows, nulls) for i, (column, kind, rows, nulls) in enumerate(types, 1)]
+    return spark.createDataFrame(found, "table string, column string, position int, type string, rows bigint, nulls bigint")

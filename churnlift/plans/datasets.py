@@ -50,7 +50,7 @@ def load_dataset(
     with_split: bool = False,
     window: Window | None = None,
     titles: tuple[str, ...] = HEALTH_TITLES,
-    fmt: str = "parquet",
+    fmt: str | None = None,
     extra_tables: tuple[str, ...] = (),
     window_web_visits: bool = True,
     find_others: bool = False,
@@ -60,7 +60,7 @@ def load_dataset(
 
     An observation ``window`` applies to all three event tables; with
     ``window_web_visits=False`` web visits keep events outside it. Tables
-    other than the known ones load uncleaned; ``find_others`` adds all that lie
+    other than the known ones load uncleaned, CSV columns with the types of their values; ``find_others`` adds all that lie
     in the folder, with a warning for each.
     """
     if find_others:

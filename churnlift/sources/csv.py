@@ -22,16 +22,19 @@ _CSV_OPTIONS = {
 }
 
 
-def read_csv_strings(spark: SparkSession, path: str, null_value: str = "") -> DataFrame:
+def read_csv_strings(spark: SparkSession, path: str, null_value: str = "", multi_line: bool = True) -> DataFrame:
     """Every column of a headered CSV data set as text, named by its header.
 
     Fields equal to ``null_value`` read as null. With the default, empty text
     also reads as null; data written with a marker such as ``\\N`` keeps
     empty text and nulls apart.
+
+    One task reads each file whole, since fields may hold line breaks. With
+    ``multi_line=False`` they may not, and many tasks share a large file.
     """
     return (
         spark.read.options(**_CSV_OPTIONS)
-        .option("multiLine", "true")
+        .option("multiLine", multi_line)
         .option("inferSchema", "false")
         .option("enforceSchema", "false")
         .option("nullValue", null_value)
@@ -63,6 +66,34 @@ def read_csv_by_header(spark: SparkSession, path: str, schema: StructType | str,
     )
 
 
+_WHOLE = r"^[+-]?[0-9]+$"
+_NUMBER = r"(?i)^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|[+-]?inf(inity)?|nan)$"
+
+
+def column_types(raw: DataFrame) -> list[tuple[str, str, int, int]]:
+    """Name, type, rows and nulls of every text column, the type read off all its values.
+
+    A column is ``bigint`` if each value is a whole number within 64 bits, ``double`` if each
+    is a number, else ``string``, also without values. Dates and padded numbers stay text.
+    """
+    cols = {name: F.col(f"`{name.replace('`', '``')}`") for name in raw.columns}
+    whole = [F.count_if(c.rlike(_WHOLE) & c.try_cast("bigint").isNotNull()) for c in cols.values()]
+    number = [F.count_if(c.rlike(_NUMBER)) for c in cols.values()]
+    found = raw.agg(F.count("*"), *[F.count(c) for c in cols.values()], *whole, *number).first()
+    rows, n = found[0], len(cols)
+    types = []
+    for i, name in enumerate(cols):
+        values, as_whole, as_number = found[1 + i], found[1 + n + i], found[1 + 2 * n + i]
+        kind = "string" if not values or as_number < values else "bigint" if as_whole == values else "double"
+        types.append((name, kind, rows, rows - values))
+    return types
+
+
+def cast_columns(raw: DataFrame, types: list[tuple[str, str, int, int]]) -> DataFrame:
+    """``raw`` with the types that :func:`column_types` found."""
+    return raw.select(*[F.col(f"`{name.replace('`', '``')}`").cast(kind).alias(name) for name, kind, _, _ in types])
+
+
 def write_csv(df: DataFrame, path: str, columns: list[str] | None = None, mode: str = "errorifexists",
               null_value: str = "") -> None:
     """Write a headered CSV data set (a folder of part files) at ``path``.

@@ -1,9 +1,11 @@
 """Reading the raw member, claims, web and app tables.
 
 A data set is a folder holding one table per name, as Parquet
-(``<folder>/<name>.parquet``) or as headered CSV (``<folder>/<name>.csv``).
+(``<folder>/<name>.parquet``) or as headered CSV (``<folder>/<name>.csv``);
+readers without a stated format take the one that is there, Parquet first.
 Columns are bound by name and cast to the raw layout in
-:data:`churnlift.constants.RAW_SCHEMAS`; nothing is cleaned here.
+:data:`churnlift.constants.RAW_SCHEMAS`; nothing is cleaned here. Columns of other
+CSV tables get the types that their values have.
 """
 
 from __future__ import annotations
@@ -15,8 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlift.constants import RAW_SCHEMAS, REQUIRED_TABLES
+from churnlift.sources.csv import cast_columns, column_types, read_csv_strings
 from churnlift.sources.files import list_names
 
+FORMATS = ("parquet", "csv")
+# Their fields are keys, codes, dates and flags, which hold no line breaks, so that many
+# tasks can share one CSV file.
+ONE_LINE_TABLES = ("churn_labels", "member_split", "claims", "app_usage")
+
 
 class MissingTableError(FileNotFoundError):
     """Raised before any work when a data set lacks a required table."""
@@ -57,13 +65,11 @@ def conform_raw(df: DataFrame, name: str) -> DataFrame:
 TEST_PREFIX = "test_"
 
 
-def _load(spark: SparkSession, path: str, fmt: str) -> DataFrame:
+def _load(spark: SparkSession, path: str, name: str, fmt: str) -> DataFrame:
     if fmt == "parquet":
         return spark.read.parquet(path)
     if fmt == "csv":
-        from churnlift.sources.csv import read_csv_strings
-
-        return read_csv_strings(spark, path)
+        return read_csv_strings(spark, path, multi_line=name not in ONE_LINE_TABLES)
     raise ValueError(f"unsupported format {fmt!r}")
 
 
@@ -75,29 +81,40 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def find_tables(spark: SparkSession, folder: str, fmt: str = "parquet") -> list[str]:
+def find_tables(spark: SparkSession, folder: str, fmt: str | None = None) -> list[str]:
     """Names of all tables in a data set folder, without the ``test_`` prefix."""
-    ending = f".{fmt}"
-    found = {n.removesuffix(ending).removeprefix(TEST_PREFIX) for n in list_names(spark, folder) if n.endswith(ending)}
-    return sorted(found)
+    named = [os.path.splitext(n) for n in list_names(spark, folder)]
+    endings = [f".{f}" for f in ([fmt] if fmt else FORMATS)]
+    return sorted({name.removeprefix(TEST_PREFIX) for name, ending in named if ending in endings})
 
 
-def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, fmt: str | None = None) -> DataFrame:
     """Read one raw table of a data set, conformed to its raw layout.
 
     A file named with the held-out split's ``test_`` prefix counts as the
     table; a folder holding both ``<name>`` and ``test_<name>`` is refused.
     """
+    if fmt is None:
+        try:
+            return read_table(spark, folder, name, FORMATS[0])
+        except AnalysisException as missing:
+            try:
+                return read_table(spark, folder, name, FORMATS[1])
+            except AnalysisException:
+                raise missing from None
     plain = table_path(folder, name, fmt)
     prefixed = table_path(folder, TEST_PREFIX + name, fmt)
     try:
-        df = _load(spark, plain, fmt)
+        df = _load(spark, plain, name, fmt)
         df.schema
     except AnalysisException:
-        df = _load(spark, prefixed, fmt)
+        df = _load(spark, prefixed, name, fmt)
+        df.schema
     else:
         if _exists(spark, prefixed):
             raise ValueError(f"{folder} holds both {plain} and {prefixed} for table {name}")
+    if fmt == "csv" and name not in RAW_SCHEMAS:
+        return cast_columns(df, column_types(df))
     return conform_raw(df, name)
 
 
@@ -106,7 +123,7 @@ def read_tables(
     folder: str,
     names: tuple[str, ...] | list[str],
     required: tuple[str, ...] | list[str] = REQUIRED_TABLES,
-    fmt: str = "parquet",
+    fmt: str | None = None,
 ) -> dict[str, DataFrame]:
     """Read several raw tables, first checking that every required one exists.
 
