@@ -51,6 +51,10 @@ EMPTY_COST = 20_000
 # gives the same pairs; with more, fewer of them are made twice.
 EARLIER_KEYS = 8
 
+# So often is each set still on its own compared with a centre before all pairs are. Most sets
+# that link are connected by then, and the pairs of a large group need not be made.
+CENTRE_TURNS = 3
+
 # The most 64-bit numbers in a set's parities, which rule distant pairs out inside a join.
 PARITY_WORDS = 64
 
@@ -264,6 +268,13 @@ def _rare_keys(sets: DataFrame, percent: int) -> DataFrame:
     return ordered.select("node", "size", F.posexplode("keys").alias("at", "key"))
 
 
+def _around_centres(groups: DataFrame, turn: int) -> DataFrame:
+    """Each node ``b`` of a group beside the group's centre ``a`` if they are not connected
+    yet. Every turn has other centres, the same ones in groups with the same nodes."""
+    centre = groups.groupBy("key").agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "component")).alias("centre"))
+    return groups.join(centre, "key").where("component != centre.component").select("key", F.col("centre.node").alias("a"), F.col("node").alias("b"))
+
+
 def _nearest_centres(matched: DataFrame) -> DataFrame:
     """Each node with the centre that it shares most keys with."""
     shared = matched.groupBy("a", "b").agg(F.count("*").alias("n"))
@@ -342,10 +353,11 @@ def similar_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: i
     left = stored(_apart(members, labels).select("node").distinct(), "nodes-apart")
     rare = stored(_rare_keys(sets.join(if_few(left), "node", "left_semi"), percent), "rare-shingles")
     repeated = stored(_apart(rare, labels), "rare-groups")
-    centres = repeated.groupBy("key").agg(F.min("node").alias("a")).join(repeated, "key").where("a != node")
-    links = stored(links.unionByName(_linked(_nearest_centres(centres.select("a", F.col("node").alias("b"))), sets, percent)), "links")
-    labels = connected_components(links)
-    apart = _apart(repeated.drop("component"), labels).join(sets.select("node", "parity", "half"), "node")
+    for turn in range(CENTRE_TURNS):
+        links = stored(links.unionByName(_linked(_nearest_centres(_around_centres(repeated, turn)), sets, percent)), "links")
+        labels = connected_components(links)
+        repeated = stored(_apart(repeated.drop("component"), labels), "rare-groups")
+    apart = repeated.join(sets.select("node", "parity", "half"), "node")
     pairs = stored(_pairs_apart(apart, percent), "pairs-apart")
     labels = connected_components(links.unionByName(_linked(pairs, sets, percent)))
     named = nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
