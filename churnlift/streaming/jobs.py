@@ -6,8 +6,8 @@ streams. Per-member aggregates live in Spark's state store inside the
 checkpoint, so a stopped job restarts where it left off: no row is lost or
 counted twice. No watermark is set, because late rows (earlier times arriving
 after newer ones) must still count; the state therefore holds one row per
-member, the size of the output table itself. Each micro-batch's changed
-members are upserted into a keyed table (:mod:`churnlift.streaming.keyed_table`).
+member, the size of the output table itself. Each micro-batch appends its changed
+members to the target, which :func:`churnlift.streaming.keyed_table.read_table` reads.
 
 For large state, run with the RocksDB state store
 (``spark.sql.streaming.stateStore.providerClass``).
@@ -47,9 +47,9 @@ def raw_stream(spark: SparkSession, source_dir: str, table: str, files_per_batch
             .parquet(source_dir))
 
 
-def _start(frame: DataFrame, target: str, keys: list[str], checkpoint: str, name: str) -> StreamingQuery:
+def _start(frame: DataFrame, target: str, checkpoint: str, name: str) -> StreamingQuery:
     def sink(batch: DataFrame, batch_id: int) -> None:
-        keyed_table.upsert(batch, target, keys, batch_id)
+        keyed_table.upsert(batch, target, batch_id)
 
     return (frame.writeStream.outputMode("update").foreachBatch(sink)
             .option("checkpointLocation", checkpoint).queryName(name)
@@ -73,7 +73,7 @@ def event_features_stream(spark: SparkSession, source_dir: str, table: str, chec
     out = agg.select("member_id", f"{p}_count",
                      days_before("_first", cutoff).alias(f"first_{p}_dt"),
                      days_before("_last", cutoff).alias(f"last_{p}_dt"))
-    return _start(out, target, ["member_id"], checkpoint, f"{p}_features")
+    return _start(out, target, checkpoint, f"{p}_features")
 
 
 def feature_matrix_stream(spark: SparkSession, sources: dict[str, str], checkpoint: str, target: str,
@@ -120,7 +120,7 @@ def feature_matrix_stream(spark: SparkSession, sources: dict[str, str], checkpoi
                      f"first_{p}_dt"),
                  F.coalesce(days_before(f"_{p}_hi", cutoff).cast("double"), F.lit(MISSING_AGE)).alias(
                      f"last_{p}_dt")]
-    return _start(agg.select(*cols), target, ["member_id"], checkpoint, "feature_matrix")
+    return _start(agg.select(*cols), target, checkpoint, "feature_matrix")
 
 
 def drop_audit_stream(spark: SparkSession, sources: dict[str, str], checkpoint: str, target: str,
@@ -139,7 +139,7 @@ def drop_audit_stream(spark: SparkSession, sources: dict[str, str], checkpoint:
     agg = union.groupBy("table").agg(
         F.count(F.lit(1)).alias("rows_read"), F.count_if(r == "null").alias("dropped_null"),
         F.count_if(r == "invalid").alias("dropped_invalid"), F.count_if(r.isNull()).alias("rows_kept"))
-    return _start(agg, target, ["table"], checkpoint, "drop_audit")
+    return _start(agg, target, checkpoint, "drop_audit")
 
 
 def run_to_end(query: StreamingQuery) -> None:

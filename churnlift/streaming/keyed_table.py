@@ -1,64 +1,32 @@
-"""A Parquet table kept current by keyed upserts from streaming micro-batches.
+"""Current rows by key, kept by streaming micro-batches as plain Parquet.
 
-Without a transactional table format, each upsert writes a complete new
-snapshot (``<table>/snapshots/<batch_id>``) from the previous snapshot with
-the changed keys replaced, then records the batch in an append-only commit
-log (``<table>/commits``). Readers take the snapshot of the highest
-committed batch.
-
-Writing the snapshot for a batch id is idempotent: if a micro-batch is run
-again after a failure, it rebuilds the same snapshot from the same previous
-commit and records the same commit again. Older snapshots are kept, so a
-reader never sees a half-written table.
+Each micro-batch appends only the rows that it changed, with its batch number; readers
+take the latest row of each key. A batch that runs again after a failure appends rows
+equal to those already there, which changes nothing for readers.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BATCH = "batch_number"
 
-def _commits(table: str) -> str:
-    return os.path.join(table, "commits")
 
+def upsert(updates: DataFrame, table: str, batch_id: int) -> None:
+    """Add the rows changed by micro-batch ``batch_id``."""
+    updates.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(table)
 
-def _snapshot(table: str, batch_id: int) -> str:
-    return os.path.join(table, "snapshots", f"{batch_id:012d}")
 
-
-def latest_commit(spark: SparkSession, table: str, before: int | None = None) -> int | None:
-    """Highest committed batch id (below ``before`` when given), or None."""
+def read_table(spark: SparkSession, table: str, keys: list[str]) -> DataFrame | None:
+    """The latest row of each key, or None before the first micro-batch."""
     try:
-        log = spark.read.parquet(_commits(table))
-    except AnalysisException:
+        changes = spark.read.parquet(table)
+    except AnalysisException as missing:
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
-    if before is not None:
-        log = log.where(F.col("batch_id") < before)
-    return log.agg(F.max("batch_id")).first()[0]
-
-
-def read_table(spark: SparkSession, table: str) -> DataFrame | None:
-    """The current snapshot, or None before the first commit."""
-    b = latest_commit(spark, table)
-    return None if b is None else spark.read.parquet(_snapshot(table, b))
-
-
-def upsert(updates: DataFrame, table: str, keys: list[str], batch_id: int) -> None:
-    """Replace the rows of ``keys`` present in ``updates`` (insert new ones)
-    and commit the result as batch ``batch_id``."""
-    spark = updates.sparkSession
-    # Used twice below; without this the stream's aggregate would run twice for each batch.
-    updates = updates.persist()
-    prev_id = latest_commit(spark, table, before=batch_id)
-    if prev_id is None:
-        merged = updates
-    else:
-        prev = spark.read.parquet(_snapshot(table, prev_id))
-        kept = prev.join(updates.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(updates.select(*prev.columns))
-    merged.write.mode("overwrite").parquet(_snapshot(table, batch_id))
-    updates.unpersist()
-    spark.createDataFrame([(int(batch_id),)], "batch_id bigint").write.mode("append").parquet(_commits(table))
+    columns = [c for c in changes.columns if c != BATCH]
+    latest = F.max_by(F.struct(*[c for c in columns if c not in keys]), BATCH).alias("latest")
+    return changes.groupBy(*keys).agg(latest).select(*keys, "latest.*").select(*columns)

@@ -29,23 +29,24 @@ def test_event_stream_restarts_without_loss_or_double_count(spark):
     source, ckpt, target = (os.path.join(work, d) for d in ("source", "ckpt", "table"))
     spark.createDataFrame(FIRST, APP_DDL).coalesce(1).write.mode("append").parquet(source)
     stream_jobs.run_to_end(stream_jobs.event_features_stream(spark, source, "app_usage", ckpt, target))
-    after_first = sorted(tuple(r) for r in keyed_table.read_table(spark, target).collect())
+    after_first = sorted(tuple(r) for r in keyed_table.read_table(spark, target, ["member_id"]).collect())
     assert after_first == _batch_features(spark, FIRST)
     spark.createDataFrame(SECOND, APP_DDL).coalesce(1).write.mode("append").parquet(source)
     stream_jobs.run_to_end(stream_jobs.event_features_stream(spark, source, "app_usage", ckpt, target))
-    final = sorted(tuple(r) for r in keyed_table.read_table(spark, target).collect())
+    final = sorted(tuple(r) for r in keyed_table.read_table(spark, target, ["member_id"]).collect())
     assert final == _batch_features(spark, FIRST + SECOND)
 
 
 def test_upsert_is_idempotent_per_batch(spark):
     table = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "t")
+    assert keyed_table.read_table(spark, table, ["k"]) is None
     a = spark.createDataFrame([(1, 10), (2, 20)], "k bigint, v bigint")
-    b = spark.createDataFrame([(2, 21), (3, 30)], "k bigint, v bigint")
-    keyed_table.upsert(a, table, ["k"], 0)
-    keyed_table.upsert(b, table, ["k"], 1)
-    keyed_table.upsert(b, table, ["k"], 1)
-    got = sorted(tuple(r) for r in keyed_table.read_table(spark, table).collect())
-    assert got == [(1, 10), (2, 21), (3, 30)]
+    b = spark.createDataFrame([(2, None), (3, 30)], "k bigint, v bigint")
+    keyed_table.upsert(a, table, 0)
+    keyed_table.upsert(b, table, 1)
+    keyed_table.upsert(b, table, 1)
+    got = sorted(tuple(r) for r in keyed_table.read_table(spark, table, ["k"]).collect())
+    assert got == [(1, 10), (2, None), (3, 30)]
 
 
 def test_incremental_refresh_equals_full_recompute(spark):
