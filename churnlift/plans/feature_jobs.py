@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlift.constants import BRIEF_CODES, DEFAULT_CUTOFF
-from churnlift.operators import cleaning, feature_history, features
+from churnlift.functions.timeparse import ntz_literal
+from churnlift.operators import cleaning, decayed_counts, feature_history, features
 from churnlift.plans.datasets import load_dataset
 from churnlift.session import fresh_path
 from churnlift.sources.tables import read_table
@@ -151,3 +152,21 @@ def app_activity_streaks(spark: SparkSession, folder: str) -> DataFrame:
     window = cleaning.Window(HISTORY_START, HISTORY_END)
     sessions = cleaning.clean_table(read_table(spark, folder, "app_usage"), "app_usage", window)
     return feature_history.activity_streaks(sessions, HISTORY_END[:10])
+
+
+def decayed_event_counts(spark: SparkSession, folder: str, earlier: str | None = None, out: str | None = None,
+                         cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Per labelled member, how many claims, web visits and app sessions there were, each
+    counting half as much after every 30 days: recent activity says more than old activity.
+
+    The sums behind the counts are stored under ``out``. With the ``earlier`` sums of past
+    deliveries, ``folder`` need only hold the events that are new since.
+    """
+    ds = load_dataset(spark, folder)
+    events = {prefix: (df.where(F.col(time) < ntz_literal(cutoff)), time)
+              for (prefix, time), df in zip(features.SOURCES, (ds.claims, ds.web, ds.app), strict=True)}
+    sums = decayed_counts.weight_sums(events)
+    if earlier is not None:
+        sums = decayed_counts.merge_sums(spark.read.parquet(earlier), sums)
+    counts = decayed_counts.decayed_counts(_write_and_reread(spark, sums, out, "decayed_sums"), list(events), cutoff[:10])
+    return ds.labels.select("member_id").distinct().join(counts, "member_id", "left").fillna(0.0)
