@@ -2,10 +2,11 @@
 
 Every document becomes a short vector of transformed text statistics. Per
 language and source, a minimum-covariance-determinant estimate describes what
-ordinary documents look like: starting from medians and quartiles, repeated
-concentration steps take the mean and covariance of the closest half of the
-documents, so that poor texts do not pass for ordinary ones while they are the
-minority of a group. A document is rejected when its Mahalanobis distance from its
+ordinary documents look like. Concentration steps take the mean and covariance of the
+closest half of the documents, again and again, so that poor texts do not pass for
+ordinary ones while they are the minority of a group. They begin from three different
+starts; the one whose covariance has the least determinant after ``FIRST_STEPS`` is
+followed until its determinant no longer falls. A document is rejected when its Mahalanobis distance from its
 own group's centre is beyond ``MAX_DISTANCE``, or when a base rule fails.
 
 All documents take part in every step, as grouped Spark aggregates of a few
@@ -32,11 +33,16 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 MIN_GROUP = 200
 CORE_SHARE = 0.5
-STEPS = 3
+FIRST_STEPS = 2
+# A fall of the log determinant by less than this, or that many steps, ends the search.
+SETTLED, MOST_STEPS = 0.01, 20
 MAX_DISTANCE = 8.0
 
-# Squared distance that half of normally distributed vectors of four entries stay below.
-NORMAL_MEDIAN = 3.357
+# Estimates of some 300 bytes each that may be sent to every executor.
+BROADCAST_FITS = 20_000
+
+# Squared distance that half of normally distributed vectors of five entries stay below.
+NORMAL_MEDIAN = 4.351
 
 # Transformed statistics, each with the least spread that counts as one standard
 # deviation: without it, a statistic that is nearly constant would reject any change.
@@ -45,6 +51,7 @@ VECTOR = {
     "symbols": (f"sqrt(n_symbols / (n_words + {MIN_WORDS}))", 0.06),
     "punctuation": (f"sqrt(n_punct / (n_words + {MIN_WORDS}))", 0.06),
     "repetition": (f"sqrt(n_repeat_words / (n_words + {MIN_WORDS}))", 0.10),
+    "echoes": (f"sqrt(n_echo_words / (n_words + {MIN_WORDS}))", 0.06),
 }
 DIMS = len(VECTOR)
 FLOORS = [floor for _, floor in VECTOR.values()]
@@ -82,9 +89,9 @@ def _squared_distance(centre: str = "centre", precision: str = "precision") -> C
     return sum((1.0 if i == j else 2.0) * F.col(precision)[i * DIMS + j] * diff[i] * diff[j] for i, j in PAIRS)
 
 
-def _invert(covariances: pd.Series) -> pd.Series:
-    """Inverse of each covariance matrix (upper triangle, row by row), its
-    diagonal raised by the least spreads."""
+def _invert(covariances: pd.Series) -> pd.DataFrame:
+    """Inverse and log determinant of each covariance matrix (upper triangle, row by
+    row), its diagonal raised by the least spreads."""
     out = []
     for flat in covariances:
         matrix = np.diag(np.square(FLOORS))
@@ -92,33 +99,60 @@ def _invert(covariances: pd.Series) -> pd.Series:
             matrix[i, j] += value
             if i != j:
                 matrix[j, i] += value
-        out.append(np.linalg.inv(matrix).ravel())
-    return pd.Series(out)
+        out.append((np.linalg.inv(matrix).ravel(), np.linalg.slogdet(matrix)[1]))
+    return pd.DataFrame(out, columns=["precision", "log_det"])
+
+
+def _with_inverse(fits: DataFrame) -> DataFrame:
+    """``fits`` with ``covariance`` replaced by ``precision`` and ``log_det``."""
+    inverse = F.pandas_udf(_invert, "precision array<double>, log_det double")
+    return fits.withColumn("inverse", inverse("covariance")).select("grp", "start", "centre", "inverse.*")
 
 
-def _inverse(covariance: Column) -> Column:
-    return F.pandas_udf(_invert, "array<double>")(covariance)
+def _estimate(rows: DataFrame) -> DataFrame:
+    """Mean and covariance of the rows of every group and start."""
+    sums = rows.groupBy("grp", "start").agg(*[F.avg(F.col("x")[i]).alias(f"m{i}") for i in range(DIMS)],
+                                            *[F.covar_pop(F.col("x")[i], F.col("x")[j]).alias(f"c{i}{j}") for i, j in PAIRS])
+    return _with_inverse(sums.select("grp", "start", F.array(*[f"m{i}" for i in range(DIMS)]).alias("centre"),
+                                     F.array(*[f"c{i}{j}" for i, j in PAIRS]).alias("covariance")))
 
 
-def _median_start(grouped: DataFrame) -> DataFrame:
+def _medians(passing: DataFrame) -> DataFrame:
     """Per group, medians and a diagonal covariance from quartiles."""
-    quartiles = grouped.groupBy("grp").agg(
+    quartiles = passing.groupBy("grp").agg(
         *[F.percentile_approx(F.col("x")[i], [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in range(DIMS)])
     spread = [((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349) for i in range(DIMS)]
     flat = F.array(*[spread[i] * spread[i] if i == j else F.lit(0.0) for i, j in PAIRS])
-    return quartiles.select("grp", F.array(*[F.col(f"q{i}")[1] for i in range(DIMS)]).alias("centre"),
-                            _inverse(flat).alias("precision"))
-
-
-def _concentrate(grouped: DataFrame, fit: DataFrame) -> DataFrame:
-    """One step: mean and covariance of each group's closest documents."""
-    measured = grouped.join(fit, "grp").withColumn("d2", _squared_distance()).select("grp", "x", "d2")
-    limits = measured.groupBy("grp").agg(F.percentile_approx("d2", CORE_SHARE, 1000).alias("limit"))
-    core = measured.join(limits, "grp").where("d2 <= limit")
-    sums = core.groupBy("grp").agg(*[F.avg(F.col("x")[i]).alias(f"m{i}") for i in range(DIMS)],
-                                   *[F.covar_pop(F.col("x")[i], F.col("x")[j]).alias(f"c{i}{j}") for i, j in PAIRS])
-    return sums.select("grp", F.array(*[f"m{i}" for i in range(DIMS)]).alias("centre"),
-                       _inverse(F.array(*[f"c{i}{j}" for i, j in PAIRS])).alias("precision"))
+    return _with_inverse(quartiles.select("grp", F.lit("medians").alias("start"), flat.alias("covariance"),
+                                          F.array(*[F.col(f"q{i}")[1] for i in range(DIMS)]).alias("centre")))
+
+
+def _concentrate(passing: DataFrame, fits: DataFrame, share: float = CORE_SHARE) -> DataFrame:
+    """One step: mean and covariance of the documents closest to each estimate."""
+    few = fits.count() <= BROADCAST_FITS
+    measured = passing.join(F.broadcast(fits) if few else fits, "grp").select("grp", "start", "x", _squared_distance().alias("d2"))
+    limits = measured.groupBy("grp", "start").agg(F.percentile_approx("d2", share, 1000).alias("limit"))
+    return _estimate(measured.join(F.broadcast(limits) if few else limits, ["grp", "start"]).where("d2 <= limit"))
+
+
+def least_determinant_fits(passing: DataFrame) -> DataFrame:
+    """Per group ``grp`` of vectors ``x``, the ``centre`` and ``precision`` of the half with
+    the least covariance determinant found from three starts: the medians, the quarter
+    closest to them, and all documents."""
+    medians = stored(_medians(passing), "robust-start")
+    inner = _concentrate(passing, medians, CORE_SHARE / 2).withColumn("start", F.lit("inner"))
+    fits = stored(medians.unionByName(inner).unionByName(_estimate(passing.withColumn("start", F.lit("all")))), "robust-start")
+    for _ in range(FIRST_STEPS):
+        fits = stored(_concentrate(passing, fits), "robust-fit")
+    best = F.min_by(F.struct("start", "centre", "precision", "log_det"), F.struct("log_det", "start"))
+    fits = stored(fits.groupBy("grp").agg(best.alias("best")).select("grp", "best.*"), "robust-fit")
+    for _ in range(MOST_STEPS):
+        following = stored(_concentrate(passing, fits), "robust-fit")
+        fallen = following.join(fits.select("grp", F.col("log_det").alias("before")), "grp").where(F.col("log_det") < F.col("before") - SETTLED)
+        fits = following
+        if fallen.isEmpty():
+            break
+    return fits.select("grp", "centre", "precision")
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
@@ -130,16 +164,15 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     """
     vectors = stored(_with_group(stored(text_vectors(docs), "text-vectors")), "grouped-vectors")
     passing = vectors.where("not base_failed").select("grp", "x")
-    fit = _median_start(passing)
-    for _ in range(STEPS):
-        fit = stored(_concentrate(passing, fit), "robust-fit")
-    medians = (passing.join(fit, "grp").withColumn("d2", _squared_distance())
+    fit = least_determinant_fits(passing)
+    few = fit.count() <= BROADCAST_FITS
+    medians = (passing.join(F.broadcast(fit) if few else fit, "grp").withColumn("d2", _squared_distance())
                .groupBy("grp").agg(F.percentile_approx("d2", 0.5, 1000).alias("middle")))
     # The closest documents vary less than all of them; half of all must lie within the normal median.
     scale = F.greatest(F.lit(1.0), F.col("middle") / NORMAL_MEDIAN)
-    scaled = fit.join(medians, "grp").withColumn("scale", scale).drop("middle")
+    scaled = stored(fit.join(medians, "grp").withColumn("scale", scale).drop("middle"), "robust-fit")
     d2 = F.when(~F.col("base_failed"), _squared_distance() / F.col("scale"))
-    judged = vectors.join(scaled, "grp", "left").withColumn("d2", d2)
+    judged = vectors.join(F.broadcast(scaled) if few else scaled, "grp", "left").withColumn("d2", d2)
     kept = ~F.col("base_failed") & (F.col("d2") <= MAX_DISTANCE**2)
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", kept.alias("kept"), "d2")

@@ -7,6 +7,8 @@ or blank text has no words and zero counts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
+from operator import eq
 
 import numpy as np
 import pandas as pd
@@ -15,7 +17,7 @@ SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\x0b\x0c\r"
 WINDOW = 8
 
-COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_punct", "n_digits"]
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_echo_words", "n_upper", "n_punct", "n_digits"]
 COUNTS_SCHEMA = ", ".join(f"{c} long" for c in COUNTS)
 
 _UPPER = bytes(range(ord("A"), ord("Z") + 1))
@@ -50,6 +52,11 @@ def repeated_window_words(words: list[bytes]) -> int:
     return int(np.count_nonzero(np.cumsum(edges[:-1])))
 
 
+def echoed_words(words: list[bytes]) -> int:
+    """Words equal to the word before them."""
+    return sum(map(eq, words, islice(words, 1, None)))
+
+
 def repeated_lines(raw: bytes) -> int:
     """Lines with at least one word that equal an earlier line."""
     lines = [line for line in raw.split(b"\n") if line.strip(SPACES)]
@@ -66,7 +73,7 @@ def count_text(text: str | None) -> tuple[int, ...]:
 
     word_chars = len(raw) - of(SPACES) - of(_CONTINUATION)
     return (len(words), word_chars, of(SYMBOLS), repeated_lines(raw), repeated_window_words(words),
-            of(_UPPER), of(_PUNCT), of(_DIGITS))
+            echoed_words(words), of(_UPPER), of(_PUNCT), of(_DIGITS))
 
 
 def count_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

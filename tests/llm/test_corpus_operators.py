@@ -92,6 +92,32 @@ def test_poor_texts_are_outliers_in_a_group_that_they_fill_to_two_fifths(spark):
     assert [i for i in got if got[i]["kept"] != (i < 300)] == []
 
 
+def test_fit_has_the_least_determinant_that_a_search_from_random_starts_finds(spark):
+    rng = np.random.default_rng(8)
+    dims = quality_outliers.DIMS
+    x = np.vstack([rng.normal(size=(330, dims)) @ rng.normal(size=(dims, dims)), rng.normal(size=(270, dims)) * 0.5 + 9])
+    fit = quality_outliers.least_determinant_fits(spark.createDataFrame([("g", v.tolist()) for v in x], "grp string, x array<double>")).first()
+    floors = np.diag(np.square(quality_outliers.FLOORS))
+    best = np.inf
+    for _ in range(100):
+        core = x[rng.choice(len(x), dims + 1, replace=False)]
+        for _ in range(30):
+            centre, precision = core.mean(axis=0), np.linalg.inv(np.cov(core.T, bias=True) + floors)
+            core = x[np.argsort(np.einsum("ni,ij,nj->n", x - centre, precision, x - centre))[:len(x) // 2]]
+        best = min(best, np.linalg.slogdet(np.cov(core.T, bias=True) + floors)[1])
+    found = -np.linalg.slogdet(np.reshape(fit["precision"], (dims, dims)))[1]
+    assert found < best + 0.1
+
+
+def test_text_that_stammers_is_an_outlier(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 9))) for _ in range(3000)]
+    texts = [" ".join(rng.sample(words, 100)) + "." for _ in range(300)] + [" ".join(w for w in rng.sample(words, 25) for _ in range(4))]
+    got = _by_id(quality_outliers.judge_quality(spark.createDataFrame(
+        [(i, t, "en", "s") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")))
+    assert [i for i in got if not got[i]["kept"]] == [300] and not got[300]["base_failed"]
+
+
 def test_fuse_filters_hold_every_key():
     keys = np.random.default_rng(5).integers(0, 2**63, 20_000).astype(np.uint64)
     for n in (0, 1, 2, 7, 20_000):
