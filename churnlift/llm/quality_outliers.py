@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlift.llm.common import map_texts, stored, table
+from churnlift.llm.common import if_few, map_texts, stored, table
 from churnlift.llm.text_statistics import COUNTS_SCHEMA, count_texts
 
 MIN_WORDS = 20
@@ -81,7 +81,7 @@ def _with_group(vectors: DataFrame) -> DataFrame:
     grp = (F.when(F.col("n_source") >= MIN_GROUP, F.to_json(F.array("lang_key", "source_key")))
            .when(F.col("n_lang") >= MIN_GROUP, F.to_json(F.array("lang_key"))).otherwise("[]"))
     groups = per_source.join(per_lang, "lang_key").select("lang_key", "source_key", grp.alias("grp"))
-    return named.join(groups, ["lang_key", "source_key"], "left").drop("lang_key", "source_key")
+    return named.join(if_few(stored(groups, "quality-groups")), ["lang_key", "source_key"], "left").drop("lang_key", "source_key")
 
 
 def _squared_distance(centre: str = "centre", precision: str = "precision") -> Column:
