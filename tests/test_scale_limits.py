@@ -4,9 +4,11 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from churnlift.models.learners import StratumMeanLearner
+from churnlift.models.xlearner import ModelInputError, validate_training_rows
 from churnlift.operators import features
 from churnlift.operators.uplift_metrics import _q
 from churnlift.plans import ranking_jobs
@@ -29,6 +31,14 @@ def test_pivot_over_more_than_two_thousand_codes(spark):
     assert got == {1: (2, None), 2: (None, 1)}
 
 
+def test_training_rows_with_two_thousand_features(spark):
+    names = [f"f{i}" for i in range(2000)]
+    rows = spark.range(4).select((F.col("id") % 2).alias("outreach"), F.lit(0).alias("churn"), *[F.lit(1.0).alias(n) for n in names])
+    assert validate_training_rows(rows, names) == {"rows": 4, "controls": 2, "treated": 2}
+    with pytest.raises(ModelInputError, match="4 training rows have a missing feature"):
+        validate_training_rows(rows.withColumn("f1999", F.lit(None).cast("double")), names)
+
+
 def test_more_than_ten_thousand_strata(spark):
     df = spark.range(10_001).select("id", (F.col("id") % 7).cast("double").alias("y"))
     fitted = StratumMeanLearner("id").fit(df, "y")
