@@ -14,6 +14,17 @@ from churnlift.operators.uplift_metrics import _q
 from churnlift.plans import ranking_jobs
 
 
+def _widths(df, node):
+    """How many columns each plan node of this name puts out; a pivot's slots count as columns."""
+    found, left = [], [df._jdf.queryExecution().optimizedPlan()]
+    while left:
+        plan = left.pop()
+        if plan.nodeName() == node:
+            found.append(plan.output().size() + 300 * ("pivotfirst" in plan.toString().splitlines()[0].lower()))
+        left += [plan.children().apply(i) for i in range(plan.children().size())]
+    return found
+
+
 def test_more_than_a_thousand_splits_are_all_named(spark):
     splits = spark.range(1001).select(F.concat(F.lit("s"), "id").alias("split"))
     assert len(ranking_jobs.split_names(splits)) == 1001
@@ -31,6 +42,12 @@ def test_pivot_over_more_than_two_thousand_codes(spark):
     assert got == {1: (2, None), 2: (None, 1)}
 
 
+def test_codes_of_a_member_are_gathered_without_a_slot_for_every_code(spark):
+    claims = spark.createDataFrame([(1, "A", dt.datetime(2025, 7, 15))], "member_id long, icd_code string, diagnosis_date timestamp_ntz")
+    wide = features.claims_features_by_code(claims, [f"C{i}" for i in range(300)])
+    assert max(_widths(wide, "Aggregate")) < 10
+
+
 def test_training_rows_with_two_thousand_features(spark):
     names = [f"f{i}" for i in range(2000)]
     rows = spark.range(4).select((F.col("id") % 2).alias("outreach"), F.lit(0).alias("churn"), *[F.lit(1.0).alias(n) for n in names])
