@@ -12,6 +12,7 @@ from churnlift.models.xlearner import ModelInputError, validate_training_rows
 from churnlift.operators import features
 from churnlift.operators.uplift_metrics import _q
 from churnlift.plans import ranking_jobs
+from churnlift.plans.datasets import load_dataset
 
 
 def _widths(df, node):
@@ -48,6 +49,12 @@ def test_codes_of_a_member_are_gathered_without_a_slot_for_every_code(spark):
     assert max(_widths(wide, "Aggregate")) < 10
 
 
+def test_joins_for_the_matrix_per_code_move_narrow_rows(spark, sf001):
+    ds = load_dataset(spark, sf001)
+    matrix = features.feature_matrix_per_code(ds.labels, ds.claims, ds.web, ds.app, [f"C{i}" for i in range(300)])
+    assert max(_widths(matrix, "Join")) < 20
+
+
 def test_training_rows_with_two_thousand_features(spark):
     names = [f"f{i}" for i in range(2000)]
     rows = spark.range(4).select((F.col("id") % 2).alias("outreach"), F.lit(0).alias("churn"), *[F.lit(1.0).alias(n) for n in names])
