@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlift.constants import MISSING_AGE
@@ -55,17 +55,26 @@ def activity_streaks(sessions: DataFrame, last_day: str) -> DataFrame:
     days in a row with a session, the ``longest_pause`` between two such days, and
     ``quiet_days``, those after the last one up to ``last_day``.
 
-    Sessions are reduced to one row per member and day first. A member's row count is then
-    bounded by the days observed, however many sessions there are.
+    Each member's days are kept as bits of a few 64-day numbers, so that what a task holds
+    grows with its members and not with their days, and nothing needs sorting.
     """
-    days = sessions.groupBy("member_id", F.to_date("timestamp").alias("day")).agg(F.count("*").alias("sessions"))
-    in_order = Window.partitionBy("member_id").orderBy("day")
-    # Days in a row keep their distance to their number.
-    streak = F.date_sub("day", F.row_number().over(in_order))
-    pause = F.datediff("day", F.lag("day").over(in_order)) - 1
-    runs = days.select("member_id", "day", "sessions", streak.alias("streak"), pause.alias("pause")).groupBy("member_id", "streak").agg(
-        F.sum("sessions").alias("sessions"), F.count("*").alias("days"), F.max("pause").alias("pause"), F.max("day").alias("last"))
-    return runs.groupBy("member_id").agg(
-        F.sum("sessions").alias("sessions"), F.sum("days").alias("active_days"), F.max("days").alias("longest_streak"),
-        F.coalesce(F.max("pause"), F.lit(0)).cast("bigint").alias("longest_pause"),
-        F.datediff(F.lit(last_day).cast("date"), F.max("last")).cast("bigint").alias("quiet_days"))
+    day = F.datediff(F.to_date("timestamp"), F.lit("1970-01-01").cast("date"))
+    span = F.floor(day / 64).cast("int")
+    # The first day is the highest bit, so that bits read as text run forward in time.
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (63 - F.pmod(day, F.lit(64))).cast("int"))
+    spans = sessions.groupBy("member_id", span.alias("span")).agg(F.count("*").alias("sessions"), F.bit_or(bit).alias("bits"))
+    members = spans.groupBy("member_id").agg(
+        F.sum("sessions").alias("sessions"), F.min("span").alias("first"), F.max("span").alias("last"),
+        F.map_from_entries(F.collect_list(F.struct("span", "bits"))).alias("bits"))
+    days = F.array_join(F.transform(F.sequence("first", "last"), lambda s: F.lpad(
+        F.bin(F.coalesce(F.try_element_at("bits", s), F.lit(0).cast("bigint"))), 64, "0")), "")
+    used = members.select("member_id", "sessions", "first", F.rtrim(days, F.lit("0")).alias("days"))
+
+    def longest(text: Column, between: str) -> Column:
+        return F.array_max(F.transform(F.split(text, between), lambda run: F.length(run))).cast("bigint")
+
+    last = F.col("first") * 64 + F.length("days") - 1
+    return used.select(
+        "member_id", "sessions", F.length(F.replace("days", F.lit("0"), F.lit(""))).cast("bigint").alias("active_days"),
+        longest(F.col("days"), "0+").alias("longest_streak"), longest(F.ltrim("days", F.lit("0")), "1+").alias("longest_pause"),
+        (F.datediff(F.lit(last_day).cast("date"), F.lit("1970-01-01").cast("date")) - last).cast("bigint").alias("quiet_days"))
