@@ -51,27 +51,44 @@ def column_profile(df: DataFrame, table: str, extra: dict[str, Column] | None =
         col = F.col(f"`{c}`")
         aggs.append(F.count_if(col.isNull()).alias(f"_n{i}"))
         if exact:
-            aggs += [
-                F.count_distinct(col).alias(f"_d{i}"),
-                _as_text(F.min(col), t).alias(f"_lo{i}"),
-                _as_text(F.max(col), t).alias(f"_hi{i}"),
-            ]
+            aggs += [_as_text(F.min(col), t).alias(f"_lo{i}"), _as_text(F.max(col), t).alias(f"_hi{i}")]
         else:
             # The sketch passes over empty text, so every text gets a character in front.
             value = F.concat(F.lit("="), col) if t == "string" else col
             aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).alias(f"_d{i}"))
     wide = src.agg(*aggs)
+    if exact:
+        wide = wide.crossJoin(_distinct_values(src))
     fields = []
     for i, (c, _) in enumerate(cols):
+        distinct = F.coalesce(F.try_element_at("_distinct", F.lit(i)), F.lit(0)) if exact else F.col(f"_d{i}")
         parts = [F.lit(table).alias("table"), F.lit(c).alias("column"), F.col("_rows").alias("rows"),
                  F.col(f"_n{i}").alias("nulls"),
-                 F.col(f"_d{i}").cast("bigint").alias("distinct" if exact else "approx_distinct")]
+                 distinct.cast("bigint").alias("distinct" if exact else "approx_distinct")]
         if exact:
             parts += [F.col(f"_lo{i}").alias("min_value"), F.col(f"_hi{i}").alias("max_value")]
         fields.append(F.struct(*parts))
     return wide.select(F.inline(F.array(*fields)))
 
 
+def _distinct_values(src: DataFrame) -> DataFrame:
+    """One row, ``_distinct``: the number of distinct non-null values by column position.
+
+    Each value moves by itself, once per task that holds it, and long texts as their SHA-256
+    digest, so that neither wide rows nor descriptions are shuffled.
+    """
+    def key(name: str) -> Column:
+        value = F.col(f"`{name}`")
+        text = value.cast("string")
+        # Shorter than a digest, so no text can be mistaken for one.
+        return F.when(F.octet_length(text) < 32, F.encode(text, "UTF-8")).otherwise(F.unhex(F.sha2(text, 256)))
+
+    values = src.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_column"), key(c).alias("_value")) for i, c in enumerate(src.columns)])))
+    counts = values.where(F.col("_value").isNotNull()).distinct().groupBy("_column").agg(F.count("*").alias("_values"))
+    return counts.agg(F.map_from_entries(F.collect_list(F.struct("_column", "_values"))).alias("_distinct"))
+
+
 def title_profile(web_raw: DataFrame, titles: tuple[str, ...] = HEALTH_TITLES) -> DataFrame:
     """Per exact title text (null as its own row): visits, distinct members,
     and whether the allowlist keeps it."""
