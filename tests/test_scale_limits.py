@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from churnlift.models.learners import StratumMeanLearner
 from churnlift.models.xlearner import ModelInputError, validate_training_rows
-from churnlift.operators import features
+from churnlift.operators import audits, feature_history, features
 from churnlift.operators.uplift_metrics import _q
 from churnlift.plans import ranking_jobs
 from churnlift.plans.datasets import load_dataset
+from churnlift.sources.csv import read_csv_by_header, write_csv
 
 
 def _widths(df, node):
@@ -55,6 +56,29 @@ def test_joins_for_the_matrix_per_code_move_narrow_rows(spark, sf001):
     assert max(_widths(matrix, "Join")) < 20
 
 
+def test_distinct_values_are_counted_without_copies_of_wide_rows(spark):
+    texts = ["a" * 40, "a" * 41, "", None, "a" * 40]
+    frame = spark.createDataFrame([(i % 2, text) for i, text in enumerate(texts)], "n long, text string")
+    profile = audits.column_profile(frame, "t")
+    assert not _widths(profile, "Expand")
+    assert [tuple(r)[1:5] for r in profile.collect()] == [("n", 5, 0, 2), ("text", 5, 1, 3)]
+
+
+def test_streaks_need_no_sorted_days(spark):
+    sessions = spark.createDataFrame([(1, dt.datetime(1969, 12, 31)), (1, dt.datetime(1970, 1, 1)), (1, dt.datetime(1970, 6, 1))],
+                                     "member_id long, timestamp timestamp_ntz")
+    streaks = feature_history.activity_streaks(sessions, "1970-06-03")
+    assert not _widths(streaks, "Window")
+    assert tuple(streaks.first()) == (1, 3, 3, 2, 150, 2)
+
+
+def test_csv_files_stay_small_enough_for_one_task(spark, tmp_path):
+    path = str(tmp_path / "t.csv")
+    write_csv(spark.range(1000).coalesce(1), path, rows_per_file=100)
+    assert len(list((tmp_path / "t.csv").glob("part-*.csv"))) == 10
+    assert read_csv_by_header(spark, path, "id BIGINT").distinct().count() == 1000
+
+
 def test_training_rows_with_two_thousand_features(spark):
     names = [f"f{i}" for i in range(2000)]
     rows = spark.range(4).select((F.col("id") % 2).alias("outreach"), F.lit(0).alias("churn"), *[F.lit(1.0).alias(n) for n in names])
