@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from churnlift.models.xlearner import XLearnerModel
 from churnlift.operators import ordering, uplift_metrics
+from churnlift.session import fresh_path
 
 SHUFFLES = 5
 
@@ -18,9 +19,12 @@ def random_partners(rows: DataFrame, features: list[str], seed: int, n_buckets:
     Two random orders of the same rows are numbered range by range and joined by number,
     which needs no task that holds all rows.
     """
+    # Hashes are spread evenly over all 64-bit numbers.
+    cuts = [2.0**64 * i / n_buckets - 2.0**63 for i in range(1, n_buckets)]
+
     def numbered(salt: str, *columns) -> DataFrame:
         key = F.xxhash64("row", F.lit(seed), F.lit(salt))
-        return ordering.rank_by_key(rows.select("row", *columns), key, [key, F.col("row")], "number", n_buckets).drop("row")
+        return ordering.rank_by_key(rows.select("row", *columns), key, [key, F.col("row")], "number", cuts=cuts).drop("row")
 
     kept = [c for c in rows.columns if c != "row"]
     return numbered("takes", *kept).join(numbered("gives", F.struct(*features).alias("drawn")), "number").drop("number")
@@ -30,17 +34,24 @@ def shuffled_importance(model: XLearnerModel, rows: DataFrame, shuffles: int = S
     """Per feature of the model: its Qini coefficient over ``rows``, the mean coefficient
     with the feature's values exchanged at random, their difference and its rank."""
     features = model.features
-    rows = rows.withColumn("row", F.monotonically_increasing_id()).checkpoint(eager=True)
-    exact = uplift_metrics.qini_auc(model.transform(rows, ("te",)), "te", n_buckets=n_buckets).first()
-    qini = exact["qini_auc"] if exact else None
+    rows = rows.select("outreach", "churn", *features).withColumn("row", F.monotonically_increasing_id()).checkpoint(eager=True)
+    unchanged = model.transform(rows, ("te",)).select("outreach", "churn", "te").checkpoint(eager=True)
+    exact = uplift_metrics.qini_auc(unchanged, "te", n_buckets=n_buckets).first()
+    qini, random, perfect = (exact[c] if exact else None for c in ("qini_auc", "area_random", "area_perfect"))
     drawn = random_partners(rows, features, 0, n_buckets).withColumn("shuffle", F.lit(0))
     for i in range(1, shuffles):
         drawn = drawn.unionByName(random_partners(rows, features, i, n_buckets).withColumn("shuffle", F.lit(i)))
-    changed = drawn.withColumn("feature", F.explode(F.array(*map(F.lit, features)))).withColumns(
-        {f: F.when(F.col("feature") == f, F.col(f"drawn.{f}")).otherwise(F.col(f)) for f in features})
-    scored = model.transform(changed, ("te",)).select("shuffle", "feature", "outreach", "churn", "te").checkpoint(eager=True)
-    found = uplift_metrics.qini_auc(scored, "te", ("shuffle", "feature"), n_buckets).groupBy("feature").agg(
-        F.avg("qini_auc").alias("shuffled_qini"))
+    # Every shuffle of every feature ranks all rows anew.
+    changed = drawn.select("*", F.posexplode(F.array(*map(F.lit, features))).alias("at", "feature")).withColumns(
+        {f: F.when(F.col("at") == i, F.col(f"drawn.{f}")).otherwise(F.col(f)) for i, f in enumerate(features)})
+    ranking = F.col("shuffle") * len(features) + F.col("at")
+    path = fresh_path(rows.sparkSession, "shuffled_scores")
+    model.transform(changed, ("te",)).select(ranking.alias("ranking"), F.col("te").alias("score"), "outreach", "churn").write.parquet(path)
+    areas = uplift_metrics.areas_of_rankings(rows.sparkSession.read.parquet(path), ordering.quantile_cuts(unchanged, "te", n_buckets))
+    # The same rows in another order: the random and the perfect ranking stay as they are.
+    coefficient = F.try_divide(F.col("area") - F.lit(random), F.lit(perfect) - F.lit(random))
+    name = F.element_at(F.array(*map(F.lit, features)), F.col("ranking") % len(features) + 1)
+    found = areas.groupBy(name.alias("feature")).agg(F.avg(coefficient).alias("shuffled_qini"))
     # Rounded, so that a feature that changes nothing has importance 0 and ties go by name.
     importance = F.round(F.lit(qini).cast("double") - F.col("shuffled_qini"), 12)
     listed = found.select("feature", F.lit(qini).cast("double").alias("qini_auc"), "shuffled_qini", importance.alias("importance"))

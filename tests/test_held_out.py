@@ -14,7 +14,7 @@ from churnlift.models import held_out
 from churnlift.models.importance import random_partners, shuffled_importance
 from churnlift.models.learners import GBTParams
 from churnlift.models.xlearner import boosted_xlearner
-from churnlift.operators import policies
+from churnlift.operators import policies, uplift_metrics
 from churnlift.plans import held_out_jobs
 
 
@@ -77,6 +77,40 @@ def test_planted_feature_matters_most_and_constant_one_not_at_all(spark, confoun
     assert len({r["qini_auc"] for r in found.values()}) == 1
 
 
+def test_areas_of_many_rankings_equal_single_curves(spark):
+    rng = np.random.default_rng(5)
+    n = 3000
+    rows = pd.DataFrame({"ranking": np.repeat([0, 3, 4], n), "score": rng.integers(-40, 40, 3 * n) / 8, "outreach": rng.integers(0, 2, 3 * n),
+                         "churn": rng.integers(0, 2, 3 * n)})
+    # Most members share one score, and the first of another ranking are all contacted.
+    rows.loc[(rows["ranking"] == 3) & (rng.random(3 * n) < 0.7), "score"] = 1.0
+    rows.loc[(rows["ranking"] == 4) & (rows["score"] > 2), "outreach"] = 1
+    df = spark.createDataFrame(rows).withColumn("ranking", F.col("ranking").cast("int")).repartition(3)
+    want = {r["ranking"]: r["area_model"] for r in uplift_metrics.qini_auc(df, "score", ("ranking",), 4).collect()}
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    try:
+        for cuts in ([], [-1.0, 1.0, 3.0]):
+            found = uplift_metrics.areas_of_rankings(df, cuts)
+            assert {r["ranking"]: r["area"] for r in found.collect()} == pytest.approx(want)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_shuffled_scores_are_moved_once(spark, monkeypatch):
+    scored = []
+    monkeypatch.setattr(uplift_metrics, "arm_points", lambda df, *rest, old=uplift_metrics.arm_points: scored.append(df.count()) or old(df, *rest))
+    rows = spark.range(400).selectExpr("cast(id % 2 as int) as outreach", "cast(id % 3 = 0 as int) as churn", "id as a", "id % 7 as b")
+
+    class Sum:
+        features = ["a", "b"]
+
+        def transform(self, df, outputs):
+            return df.withColumn("te", (F.col("a") + F.col("b")).cast("double"))
+
+    assert shuffled_importance(Sum(), rows, 3, 4).count() == 2
+    assert scored and max(scored) == 400
+
+
 def test_every_row_gives_its_features_to_one_other(spark):
     rows = spark.range(1000).selectExpr("id as row", "id * 2 as a", "id % 7 as b").repartition(5)
     got = random_partners(rows, ["a", "b"], 3, 8).toPandas()
