@@ -25,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlift.llm.common import if_few, map_texts, stored, table
@@ -119,18 +119,18 @@ def _open_contexts(docs: DataFrame, runs: DataFrame, cells: DataFrame) -> DataFr
     return cut.join(large, "gram", "left")
 
 
-def _merge(spans: pd.Series) -> pd.Series:
-    """Each document's spans as maximal runs."""
-    out = []
-    for rows in spans:
-        merged: list[list[int]] = []
-        for start, end in sorted((row["start"], row["end"]) for row in rows):
-            if merged and start <= merged[-1][1]:
-                merged[-1][1] = max(end, merged[-1][1])
-            else:
-                merged.append([start, end])
-        out.append([{"start": start, "end": end} for start, end in merged])
-    return pd.Series(out)
+def merged_spans(spans: DataFrame) -> DataFrame:
+    """``doc_id`` and ``spans``, its spans (``start``, ``end``) joined to maximal runs, in order.
+
+    Spans overlap a lot. They are joined as sorted rows, so that only the few runs of a document
+    are ever held together.
+    """
+    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opened = spans.select("doc_id", "start", "end", (reached.isNull() | (F.col("start") > reached)).cast("long").alias("opens"))
+    numbered = opened.withColumn("run", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    runs = numbered.groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return runs.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -151,9 +151,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     windows = stored(map_texts(contexts.where("large"), _single_windows, "window binary, doc_id long, start int, alone boolean"), "single-windows")
     twice = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
     single = windows.join(twice, "window", "left_semi").where("alone").select("doc_id", "start", (F.col("start") + WINDOW).alias("end"))
-    merge = F.pandas_udf(_merge, "array<struct<start:int,end:int>>")
-    spans = copied.unionByName(edges).unionByName(single).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return spans.select("doc_id", merge("spans").alias("spans"))
+    return merged_spans(copied.unionByName(edges).unionByName(single))
 
 
 def _remove_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -113,9 +113,9 @@ class Suffixes:
 
 
 def _equal_bytes(data: np.ndarray, a: np.ndarray, b: np.ndarray, size: np.ndarray) -> bool:
-    """Whether every pair of substrings is equal, byte by byte."""
-    for at in range(0, a.size, 4096):
-        part = slice(at, at + 4096)
+    """Whether every pair of substrings is equal, byte by byte. Few pairs are laid out at a time."""
+    for at in range(0, a.size, 512):
+        part = slice(at, at + 512)
         steps = np.arange(size[part].max(initial=0))
         inside = steps < size[part, None]
         last = data.size - 1

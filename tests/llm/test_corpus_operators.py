@@ -274,6 +274,21 @@ def test_repeated_passages_match_brute_force(docs, rows, monkeypatch, sorted_con
     assert got == _without_repeats(rows)
 
 
+def test_spans_merge_without_holding_them_all(spark):
+    rng = random.Random(8)
+    spans = [(doc, start, start + rng.randint(1, 30)) for doc in range(20) for start in rng.choices(range(2000), k=rng.randint(1, 150))]
+    merged = suffix_dedup.merged_spans(spark.createDataFrame(spans, "doc_id long, start int, end int"))
+    got = {r["doc_id"]: [tuple(s) for s in r["spans"]] for r in merged.collect()}
+    want = collections.defaultdict(list)
+    for doc, start, end in sorted(spans):
+        if want[doc] and start <= want[doc][-1][1]:
+            start, end = want[doc][-1][0], max(end, want[doc].pop()[1])
+        want[doc].append((start, end))
+    assert got == want
+    # No Python worker gets a document's spans as one list.
+    assert "Python" not in merged._jdf.queryExecution().executedPlan().toString()
+
+
 def test_suffixes_sort_like_bytes():
     data = np.random.default_rng(1).integers(97, 99, 2000).astype(np.uint8)
     at = np.arange(0, 1500, 5)
