@@ -35,6 +35,12 @@ def text_or_empty(col: str = "text") -> Column:
     return F.coalesce(F.col(col), F.lit(""))
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Have Spark drop the shuffle files of plans that nothing refers to any more."""
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 # Paths written in the innermost ``temporary_tables`` block: those that go at its end, and
 # those that outlive it.
 _written: ContextVar[tuple[list[str], list[str]] | None] = ContextVar("written", default=None)
@@ -55,9 +61,7 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
             outer[0].extend(kept)
         for path in temporary:
             remove_work_table(spark, path)
-        # Spark drops the shuffle files of plans that nothing refers to any more.
-        gc.collect()
-        spark._jvm.System.gc()
+        free_shuffles(spark)
 
 
 def stored(df: DataFrame, kind: str, keep: bool = False) -> DataFrame:

@@ -27,7 +27,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cache, partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -35,8 +35,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnlift.llm.common import if_few, map_texts, stored, table, temporary_tables
-from churnlift.llm.components import connected_components
+from churnlift.llm.common import free_shuffles, if_few, map_texts, stored, table, temporary_tables
+from churnlift.llm.components import connected_components, joined_components, pairs_between
 
 SHINGLE_WORDS = 4
 PERCENT = 85
@@ -51,9 +51,17 @@ EMPTY_COST = 20_000
 # gives the same pairs; with more, fewer of them are made twice.
 EARLIER_KEYS = 8
 
-# So often is each set still on its own compared with a centre before all pairs are. Most sets
-# that link are connected by then, and the pairs of a large group need not be made.
-CENTRE_TURNS = 3
+# Sets with the same centre are dealt into heaps of some HEAP_SETS, so many times, and compared
+# with one set of their heap. Most sets that link are connected by then, and the pairs of a large
+# group need not be made. Any number gives the same result.
+DEALS = 8
+HEAP_SETS = 4
+# So often are sets dealt and compared.
+DEAL_TURNS = 2
+
+# The index is searched in so many parts, one after another, since its rows take far more
+# disk while they are shuffled than what is found.
+INDEX_PARTS = 2
 
 # The most 64-bit numbers in a set's parities, which rule distant pairs out inside a join.
 PARITY_WORDS = 64
@@ -268,10 +276,10 @@ def _rare_keys(sets: DataFrame, percent: int) -> DataFrame:
     return ordered.select("node", "size", F.posexplode("keys").alias("at", "key"))
 
 
-def _around_centres(groups: DataFrame, turn: int) -> DataFrame:
+def _around_centres(groups: DataFrame) -> DataFrame:
     """Each node ``b`` of a group beside the group's centre ``a`` if they are not connected
-    yet. Every turn has other centres, the same ones in groups with the same nodes."""
-    centre = groups.groupBy("key").agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "component")).alias("centre"))
+    yet. Groups with the same nodes have the same centre."""
+    centre = groups.groupBy("key").agg(F.min(F.struct(F.xxhash64("node"), "node", "component")).alias("centre"))
     return groups.join(centre, "key").where("component != centre.component").select("key", F.col("centre.node").alias("a"), F.col("node").alias("b"))
 
 
@@ -281,6 +289,15 @@ def _nearest_centres(matched: DataFrame) -> DataFrame:
     return shared.groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a")).select("a", "b")
 
 
+def _dealt(nearest: DataFrame, turn: int) -> DataFrame:
+    """Pairs of nodes ``b`` with the same centre ``a``: each node beside one other of every
+    heap that it is dealt into. Their number grows with that of the nodes, not of their pairs."""
+    sizes = nearest.groupBy("a").agg(F.ceil(F.count("*") / HEAP_SETS).alias("heaps"))
+    deals = nearest.join(sizes, "a").select("a", "b", "heaps", F.explode(F.sequence(F.lit(turn * DEALS), F.lit(turn * DEALS + DEALS - 1))).alias("deal"))
+    heap = Window.partitionBy("a", "deal", F.pmod(F.xxhash64("b", "deal"), "heaps"))
+    return deals.select(F.min("b").over(heap).alias("a"), "b").where("a != b").distinct()
+
+
 def _least_difference(a: str, b: str) -> Column:
     """A number of elements that the sets of two joined rows differ in at least: the bits
     in which their parities do. The sizes of linked sets differ by less than twice, so
@@ -327,11 +344,15 @@ def _matched_sets(docs: DataFrame, shingle_words: int, percent: int) -> tuple[Da
     nodes = stored(named.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "set-nodes", keep=True)
     rows = indexed.select("node", F.inline(F.arrays_zip(F.col("keys").alias("key"), F.col("kinds").alias("kind"))).alias("key", "kind"))
     in_order = Window.partitionBy("key").orderBy("kind", "node")
-    matched = stored(rows.withColumn("centre", F.first(F.struct("kind", "node")).over(in_order))
-                     .where("node != centre.node").where(f"kind = {SEGMENT} or centre.kind = {WHOLE}")
-                     .select("key", (F.col("kind") == SEGMENT).alias("segment"), F.col("centre.node").alias("a"), F.col("node").alias("b"))
-                     .distinct(), "matched-sets", keep=True)
-    return named, nodes, matched
+    matched = []
+    for part in range(INDEX_PARTS):
+        matched.append(stored(
+            rows.where(F.pmod("key", F.lit(INDEX_PARTS)) == part).withColumn("centre", F.first(F.struct("kind", "node")).over(in_order))
+            .where("node != centre.node").where(f"kind = {SEGMENT} or centre.kind = {WHOLE}")
+            .select("key", (F.col("kind") == SEGMENT).alias("segment"), F.col("centre.node").alias("a"), F.col("node").alias("b"))
+            .distinct(), "matched-sets", keep=True))
+        free_shuffles(docs.sparkSession)
+    return named, nodes, reduce(DataFrame.unionByName, matched)
 
 
 def similar_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -348,18 +369,21 @@ def similar_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: i
     possible = stored(possible.select("node").join(nodes, "node"), "matched-nodes")
     members = members.select("key", "node").join(if_few(possible.select("node")), "node", "left_semi")
     sets = _sets_of(possible, docs, shingle_words)
-    links = stored(_linked(_nearest_centres(matched), sets, percent), "links")
-    labels = connected_components(links)
+    labels = connected_components(_linked(_nearest_centres(matched), sets, percent))
+    free_shuffles(docs.sparkSession)
     left = stored(_apart(members, labels).select("node").distinct(), "nodes-apart")
     rare = stored(_rare_keys(sets.join(if_few(left), "node", "left_semi"), percent), "rare-shingles")
     repeated = stored(_apart(rare, labels), "rare-groups")
-    for turn in range(CENTRE_TURNS):
-        links = stored(links.unionByName(_linked(_nearest_centres(_around_centres(repeated, turn)), sets, percent)), "links")
-        labels = connected_components(links)
-        repeated = stored(_apart(repeated.drop("component"), labels), "rare-groups")
+    nearest = stored(_nearest_centres(_around_centres(repeated)), "nearest-centres")
+    for turn in range(DEAL_TURNS):
+        pairs = _dealt(nearest, turn) if turn else nearest.unionByName(_dealt(nearest, turn))
+        labels = joined_components(labels, _linked(pairs_between(pairs, labels).select("a", "b"), sets, percent))
+    free_shuffles(docs.sparkSession)
+    repeated = stored(_apart(repeated.drop("component"), labels), "rare-groups")
     apart = repeated.join(sets.select("node", "parity", "half"), "node")
     pairs = stored(_pairs_apart(apart, percent), "pairs-apart")
-    labels = connected_components(links.unionByName(_linked(pairs, sets, percent)))
+    free_shuffles(docs.sparkSession)
+    labels = joined_components(labels, _linked(pairs, sets, percent))
     named = nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     classes = named.join(smallest, "component").select("node", "component_id")

@@ -13,6 +13,7 @@ from churnlift.llm import (
     balanced_shards,
     binary_fuse,
     bin_packing,
+    components,
     exact_dedup,
     ngram_join,
     personal_data,
@@ -177,6 +178,22 @@ def test_similar_sets_match_all_pairs(spark, docs, rows, n, percent):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == {i: (len(sets[i]), component[i]) for i in sets}
 
 
+def test_sets_with_one_centre_meet_few_others_each(spark):
+    nearest = spark.range(1, 401).selectExpr("0L as a", "id as b")
+    pairs = {(r.a, r.b) for r in ngram_join._dealt(nearest, 0).collect()}
+    assert len(pairs) <= ngram_join.DEALS * 400
+    assert {x for pair in pairs for x in pair} == set(range(1, 401))
+    assert all(a < b for a, b in pairs)
+
+
+def test_components_take_in_further_edges(spark):
+    first, more = [(1, 2), (3, 4), (4, 9), (20, 21)], [(2, 9), (1, 4), (30, 31), (21, 31), (5, 5), (3, 9)]
+    labels = components.connected_components(spark.createDataFrame(first, "a long, b long"))
+    got = components.joined_components(labels, spark.createDataFrame(more, "a long, b long")).collect()
+    assert {r.node: r.component for r in got} == {1: 1, 2: 1, 3: 1, 4: 1, 9: 1, 20: 20, 21: 20, 30: 20, 31: 20}
+    assert len(got) == 9
+
+
 def test_set_differences_are_never_overstated():
     rng = np.random.default_rng(2)
     for n, m in ((10, 9), (300, 250), (300, 900)):
